@@ -24,8 +24,6 @@ from pathlight.operators.orders import (
     session_orders,
 )
 from pathlight.operators.periods import known_sessions
-from pathlight.plans.outputs import write_report_csv
-from pathlight.plans.workspace import export_root
 from pathlight.sources.tables import read_web_tables
 
 SESSION_ID = "website_session_id"
@@ -174,23 +172,17 @@ def product_first_order(sessions: DataFrame, orders: DataFrame) -> DataFrame:
 
 def run_paid_search_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_web_tables(spark, data_dir)
-    report = paid_search_conversion(t.sessions, t.orders)
-    write_report_csv(report, export_root(spark), "paid_search_conversion")
-    return report
+    return paid_search_conversion(t.sessions, t.orders)
 
 
 def run_monthly_order_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_web_tables(spark, data_dir)
-    report = monthly_order_kpis(t.sessions, t.orders)
-    write_report_csv(report, export_root(spark), "monthly_order_kpis")
-    return report
+    return monthly_order_kpis(t.sessions, t.orders)
 
 
 def run_product_revenue_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_web_tables(spark, data_dir)
-    report = product_revenue_margin(t.sessions, t.orders)
-    write_report_csv(report, export_root(spark), "product_revenue_margin")
-    return report
+    return product_revenue_margin(t.sessions, t.orders)
 
 
 def run_session_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:

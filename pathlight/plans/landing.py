@@ -435,7 +435,7 @@ WITH pv AS (SELECT DISTINCT website_pageview_id, website_session_id, pageview_ur
 s AS (SELECT website_session_id, created_at FROM website_sessions
       WHERE utm_source = 'gsearch' AND utm_campaign = 'nonbrand'),
 per AS (
-    SELECT pv.website_session_id, arg_min(pageview_url, website_pageview_id) AS landing_page,
+    SELECT pv.website_session_id, arg_min_null(pageview_url, website_pageview_id) AS landing_page,
            COUNT(*) AS n
     FROM pv JOIN s USING (website_session_id) GROUP BY 1
 ), g AS (
@@ -453,7 +453,7 @@ MONTHLY_LANDING_BOUNCE_SQL = """
 WITH pv AS (SELECT DISTINCT website_pageview_id, website_session_id, pageview_url
             FROM website_pageviews),
 per AS (
-    SELECT pv.website_session_id, arg_min(pageview_url, website_pageview_id) AS landing_page,
+    SELECT pv.website_session_id, arg_min_null(pageview_url, website_pageview_id) AS landing_page,
            COUNT(*) AS n
     FROM pv JOIN website_sessions USING (website_session_id) GROUP BY 1
 ), g AS (
@@ -496,7 +496,7 @@ s AS (SELECT website_session_id FROM website_sessions
       WHERE created_at BETWEEN TIMESTAMP '2012-06-19 00:00:00' AND TIMESTAMP '2012-09-01 00:00:00'
         AND utm_source = 'gsearch' AND utm_campaign = 'nonbrand'),
 per AS (
-    SELECT pv.website_session_id, arg_min(pageview_url, website_pageview_id) AS landing_page
+    SELECT pv.website_session_id, arg_min_null(pageview_url, website_pageview_id) AS landing_page
     FROM pv JOIN s USING (website_session_id) GROUP BY 1
 ), o AS (SELECT DISTINCT * FROM web_orders),
 g AS (

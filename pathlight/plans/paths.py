@@ -120,7 +120,8 @@ def page_transition_counts(pageviews: DataFrame) -> DataFrame:
 
 def orders_without_session(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """Distinct orders naming a session that is missing from the session table."""
-    return distinct_orders(orders).join(sessions.select(SESSION_ID), SESSION_ID, "left_anti")
+    missing = distinct_orders(orders).join(sessions.select(SESSION_ID), SESSION_ID, "left_anti")
+    return missing.select("order_id", SESSION_ID, "primary_product_id", "price_usd", "cogs_usd")
 
 
 def duplicate_rows_audit(sessions: DataFrame, pageviews: DataFrame,

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from pathlight.functions.calendar import weekday
 from pathlight.functions.ratios import ratio
-from pathlight.plans.outputs import write_report_csv
-from pathlight.plans.workspace import export_root
 from pathlight.sources.tables import read_web_tables
 
 WEEKDAY_COLUMNS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
@@ -54,9 +52,7 @@ def run_hourly_session_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_hourly_weekday_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    report = hourly_weekday_sessions(read_web_tables(spark, data_dir).sessions)
-    write_report_csv(report, export_root(spark), "hourly_weekday_sessions")
-    return report
+    return hourly_weekday_sessions(read_web_tables(spark, data_dir).sessions)
 
 
 HOURLY_SESSION_COUNTS_SQL = """

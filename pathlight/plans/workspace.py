@@ -1,7 +1,7 @@
 """Where jobs keep intermediates and exports.
 
 Lineage cuts, named intermediate tables and stored outputs live below the shared folder the
-cluster names in ``spark.checkpoint.dir``.  Every job run takes a fresh folder of its own, so
+cluster names in ``spark.checkpoint.dir`` (or, failing that, the SQL warehouse folder).  Every job run takes a fresh folder of its own, so
 reruns never need to delete anything; a named table is re-pointed at the new run's data.
 Exports go below ``pathlight.export.dir`` when it is set, else below the checkpoint folder.
 """
@@ -18,12 +18,16 @@ EXPORT_DIR_CONF = "pathlight.export.dir"
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder from ``spark.checkpoint.dir``; raises if the session names none."""
+    """The shared folder from ``spark.checkpoint.dir``.
+
+    When the session names none, the session's warehouse folder (``spark.sql.warehouse.dir``,
+    where managed tables live) is used instead, so stored steps always land in storage the
+    deployment already treats as durable.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder "
-                           "for intermediates")
-    return root
+    if root:
+        return root
+    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "pathlight_work")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
