@@ -215,10 +215,11 @@ def ab_test_bootstrap_interval(sessions: DataFrame, pageviews: DataFrame,
             r2 = rng.binomial(n2, b2 / n2, size) / n2 if n2 else np.full(size, np.nan)
             yield pd.DataFrame({"rep": pdf["rep"].to_numpy(), "diff": r2 - r1})
 
+    # The four counts are one row; a constant key attaches them to every replicate.
+    one_row = counts.withColumn("_one", F.lit(0))
     reps = (spark.range(0, replicates, 1, n_parts).withColumnRenamed("id", "rep")
-            .crossJoin(F.broadcast(counts)) if False else
-            spark.range(0, replicates, 1, n_parts).withColumnRenamed("id", "rep")
-            .join(F.broadcast(counts), how="left"))
+            .withColumn("_one", F.lit(0))
+            .join(F.broadcast(one_row), "_one").drop("_one"))
     diffs = reps.mapInPandas(draw, "rep long, diff double").where(~F.isnan("diff"))
     alpha = (1.0 - confidence) / 2.0
     interval = diffs.agg(F.percentile("diff", F.lit(alpha)).alias("ci_low"),
@@ -229,7 +230,9 @@ def ab_test_bootstrap_interval(sessions: DataFrame, pageviews: DataFrame,
         "n1", "b1", "n2", "b2",
         (F.try_divide(b2.cast("double"), F.nullif(n2, F.lit(0)))
          - F.try_divide(b1.cast("double"), F.nullif(n1, F.lit(0)))).alias("diff"))
-    return observed.join(interval, how="left").withColumn("confidence", F.lit(confidence))
+    return (observed.withColumn("_one", F.lit(0))
+            .join(interval.withColumn("_one", F.lit(0)), "_one", "left").drop("_one")
+            .withColumn("confidence", F.lit(confidence)))
 
 
 def sessions_in_periods(sessions: DataFrame, before_ts: str = BASELINE_BEFORE,

@@ -12,13 +12,12 @@ def write_report_csv(report: DataFrame, root: str, name: str) -> str:
 
     Reports are small aggregates (one row per month, hour, segment ...), so they are written
     as a single file, keeping the report's sort order and a single header row.  NULL becomes
-    an empty field while an empty string is written quoted, so the two stay apart.  A rerun
-    replaces the report folder that an earlier run of this writer produced; nothing else
-    under ``root`` is touched.
+    an empty field while an empty string is written quoted, so the two stay apart.  The target
+    folder must not exist yet: callers give each run its own ``root``.
     """
     path = os.path.join(root, name)
     (report.coalesce(1)
-     .write.mode("overwrite")
+     .write
      .option("header", True)
      .option("nullValue", "")
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
