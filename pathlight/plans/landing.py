@@ -61,8 +61,14 @@ def landed_sessions(sessions: DataFrame, pageviews: DataFrame, cohort: Column |
     Columns: ``website_session_id``, ``first_pageview_id``, ``last_pageview_id``,
     ``landing_page``, ``bounced`` and the session columns named in ``keep``.
     """
-    s = sessions if cohort is None else sessions.where(cohort)
-    return session_landing(pageviews).join(s.select(SESSION_ID, *keep), SESSION_ID, "inner")
+    if cohort is None:
+        return session_landing(pageviews).join(sessions.select(SESSION_ID, *keep), SESSION_ID,
+                                               "inner")
+    # Keep only the cohort's pageviews before the per-session aggregate, so a narrow
+    # period shuffles only its own pageviews.
+    s = sessions.where(cohort).select(SESSION_ID, *keep)
+    views = pageviews.join(s.select(SESSION_ID), SESSION_ID, "left_semi")
+    return session_landing(views).join(s, SESSION_ID, "inner")
 
 
 def bounce_by(landed: DataFrame, *keys: str | Column) -> DataFrame:
