@@ -2,8 +2,8 @@
 observed page-to-page moves.
 
 Moves are the within-session transitions of :func:`pathlight.plans.paths.pageview_transitions`
-without NULL urls, plus one move from each session's last (non-NULL) page to a virtual
-``exit`` state.  ``P(a, b)`` is the share of moves leaving ``a`` that go to ``b``; the
+over the pageviews that have a url, plus one move from each session's last such page to a
+virtual ``exit`` state.  ``P(a, b)`` is the share of moves leaving ``a`` that go to ``b``; the
 confirmation page and ``exit`` absorb.  ``reach(u)`` solves
 
     reach(target) = 1,  reach(exit) = 0,
@@ -35,14 +35,16 @@ EXIT = "exit"
 
 
 def page_moves(pageviews: DataFrame) -> DataFrame:
-    """Move counts ``(src, dst, moves)``: transitions between non-NULL urls and, for each
-    session whose last pageview has a url, a move from it to ``exit``."""
-    steps = pageview_transitions(pageviews)
+    """Move counts ``(src, dst, moves)``.
+
+    Pageviews without a url are dropped first; the rest of each session, in pageview-id
+    order, gives a move from each page to the next and from its last page to ``exit``.
+    """
+    steps = pageview_transitions(pageviews.where(F.col(URL).isNotNull()))
     nxt = F.col(f"next_{PV_ID}")
-    inner = (steps.where(nxt.isNotNull() & F.col(URL).isNotNull()
-                         & F.col(f"next_{URL}").isNotNull())
+    inner = (steps.where(nxt.isNotNull())
              .select(F.col(URL).alias("src"), F.col(f"next_{URL}").alias("dst")))
-    exits = (steps.where(nxt.isNull() & F.col(URL).isNotNull())
+    exits = (steps.where(nxt.isNull())
              .select(F.col(URL).alias("src"), F.lit(EXIT).alias("dst")))
     return (inner.unionByName(exits).groupBy("src", "dst")
             .agg(F.count(F.lit(1)).alias("moves")))
