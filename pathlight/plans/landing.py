@@ -12,7 +12,6 @@ one task), joined one-to-one to the filtered sessions, then grouped by landing p
 
 from __future__ import annotations
 
-import datetime as dt
 import math
 
 import pandas as pd

@@ -61,7 +61,8 @@ class MonthlyReportStore:
         month_sessions = spark.read.parquet(self.sessions_path).where(in_months)
         month_orders = spark.read.parquet(self.orders_path).where(in_months).drop(MONTH)
         report = monthly_order_kpis(month_sessions.drop(MONTH), month_orders)
-        (report.hint("rebalance", "yr", "mo").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (report.hint("rebalance", "yr", "mo")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("yr", "mo").parquet(self.report_path))
 
     def report(self) -> DataFrame:

@@ -6,7 +6,6 @@ All rows here are made up for the tests.
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from pathlight.functions.ratios import pct, ratio
 from pathlight.plans import conversion, funnel, landing, seasonality, traffic
