@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from urllib.parse import urlsplit
 
+import numpy as np
+import pyarrow as pa
 from pyarrow import fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,3 +55,27 @@ def open_folder(path: str) -> tuple[pafs.FileSystem, str]:
     if parts.scheme in ("", "file"):
         return pafs.LocalFileSystem(), os.path.abspath(parts.path)
     return pafs.FileSystem.from_uri(path)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches sorted by their first column anew, so that none splits a group of equal
+    values there.  Holds a group in memory at most, besides a batch."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        first = batch.column(0).to_numpy()
+        last_group = int(np.searchsorted(first, first[-1]))
+        if held and held[-1].column(0)[0].as_py() != first[0]:
+            yield _joined(held)
+            held = []
+        if last_group:
+            yield _joined([*held, batch.slice(0, last_group)])
+            held = []
+        held.append(batch.slice(last_group))
+    if held:
+        yield _joined(held)
+
+
+def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    return pa.Table.from_batches(batches).combine_chunks().to_batches()[0]

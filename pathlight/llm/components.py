@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from itertools import count
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,3 +46,16 @@ def connected_components(links: DataFrame, run_dir: str) -> DataFrame:
 
 def _signature(pairs: DataFrame) -> tuple:
     return tuple(pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "low"))).first())
+
+
+def merge_groups(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Join the groups of linked positions in place.  ``root`` holds the first position of each
+    one's group."""
+    while True:
+        a, b = root[left], root[right]
+        apart = a != b
+        if not apart.any():
+            return
+        np.minimum.at(root, np.maximum(a, b)[apart], np.minimum(a, b)[apart])
+        while (root[root] != root).any():
+            root[:] = root[root]

@@ -19,8 +19,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathlight.llm.common import read_table, store
-from pathlight.llm.components import connected_components
+from pathlight.llm.common import read_table, store, whole_groups
+from pathlight.llm.components import connected_components, merge_groups
 from pathlight.plans.workspace import new_run_dir
 
 SHINGLE_WORDS = 4
@@ -79,17 +79,7 @@ def link_tiles(cell: np.ndarray, bits: np.ndarray, radius: int) -> np.ndarray:
             near = np.bitwise_count(bits[a:a_end, None] ^ bits[None, b:b + TILE]) <= radius
             near &= cell[a:a_end, None] == cell[None, b:b + TILE]
             left, right = np.nonzero(near)
-            left, right = root[left + a], root[right + b]
-            apart = left != right
-            if apart.any():
-                for x, y in np.unique(np.stack((left[apart], right[apart])), axis=1).T.tolist():
-                    while root[x] != x:
-                        x = root[x]
-                    while root[y] != y:
-                        y = root[y]
-                    root[max(x, y)] = min(x, y)
-                while (root[root] != root).any():
-                    root = root[root]
+            merge_groups(root, left + a, right + b)
     return root
 
 
@@ -126,22 +116,12 @@ def near_duplicates(docs: DataFrame, run_dir: str, shingle_words: int = SHINGLE_
              .sortWithinPartitions("cell", F.bit_count("fingerprint")))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in _with_end(batches):
-            table = batch if held is None or batch is None else pa.Table.from_batches(
-                [held, batch]).combine_chunks().to_batches()[0]
-            table = held if batch is None else table
-            if table is None or not table.num_rows:
-                continue
-            cell = table.column(0).to_numpy()
-            whole = len(cell) if batch is None else int(np.searchsorted(cell, cell[-1]))
-            held = table.slice(whole)
-            if whole:
-                root = link_tiles(cell[:whole], table.column(1).to_numpy()[:whole].view("u8"), radius)
-                linked = np.flatnonzero(root != np.arange(whole))
-                ids = table.column(2)
-                yield pa.record_batch([ids.take(pa.array(linked)), ids.take(pa.array(root[linked]))],
-                                      names=["a", "b"])
+        for table in whole_groups(batches):
+            root = link_tiles(table.column(0).to_numpy(), table.column(1).to_numpy().view("u8"), radius)
+            linked = np.flatnonzero(root != np.arange(len(root)))
+            ids = table.column(2)
+            yield pa.record_batch([ids.take(pa.array(linked)), ids.take(pa.array(root[linked]))],
+                                  names=["a", "b"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     groups = connected_components(cells.mapInArrow(link, f"a {kind}, b {kind}"), run_dir)
@@ -156,9 +136,13 @@ def _signed(mask: int) -> int:
     return mask - (1 << 64) if mask >> 63 else mask
 
 
-def _with_end(batches: Iterator) -> Iterator:
-    yield from batches
-    yield None
+def without_near_duplicates(docs: DataFrame, run_dir: str) -> DataFrame:
+    """One row of ``docs`` for each group of near duplicates: that of the smallest ``doc_id``.
+    Rows without a ``doc_id`` can't be told apart by their group and stay."""
+    kept = (near_duplicates(docs, run_dir).where(F.col("doc_id") == F.col("component_id"))
+            .select(F.col("doc_id").alias("kept")).distinct())
+    named = docs.join(kept, docs["doc_id"] == kept["kept"], "left_semi").dropDuplicates(["doc_id"])
+    return named.union(docs.where(docs["doc_id"].isNull()))
 
 
 def run_near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

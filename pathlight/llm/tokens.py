@@ -161,7 +161,7 @@ def write_token_files(docs: DataFrame, folder: str, model_file: str, end_id: int
         path = f"{root}/part-{part:06d}-{uuid.uuid4().hex}.ids.zst"
         encoder = shared_encoder(model_file)
         files.create_dir(root, recursive=True)
-        with files.open_output_stream(path) as stream:
+        with files.open_output_stream(path, compression=None) as stream:
             writer = FrameWriter(stream)
             for batch in batches:
                 texts = (t.as_py() or "" for t in batch.column(1))
@@ -175,7 +175,7 @@ def write_token_files(docs: DataFrame, folder: str, model_file: str, end_id: int
 
     written = (docs.select("doc_id", "text").repartitionByRange("doc_id")
                .sortWithinPartitions("doc_id", F.xxhash64("text"), "text")
-               .mapInArrow(write, "part int, path string, docs long, tokens long"))
+               .mapInArrow(write, "part long, path string, docs long, tokens long"))
     return store(written, folder, "files")
 
 

@@ -155,7 +155,7 @@ def learn_terms(sample: DataFrame) -> frozenset[str]:
                                    pa.array([clean[t] for t in part], pa.int64())],
                                   names=["term", "toxic", "clean"])
 
-    sizes = sample.agg(F.count_if("toxic = 1"), F.count_if("toxic = 0")).first()
+    sizes = sample.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
     ratio = ((F.col("toxic") + 0.5) / (sizes[0] + 1)) / ((F.col("clean") + 0.5) / (sizes[1] + 1))
     found = (sample.select("text", (F.col("toxic") == 1).alias("toxic"))
              .mapInArrow(counted, "term string, toxic long, clean long")
@@ -223,6 +223,11 @@ def score_documents(docs: DataFrame, labels: DataFrame, run_dir: str) -> DataFra
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame, run_dir: str) -> DataFrame:
+    """The rows of ``docs`` that score below one half."""
+    return docs.where(train(docs, labels, run_dir)("text") < 0.5)
+
+
 def run_toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the ``documents`` table, learning from ``labels``."""
     return score_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"),

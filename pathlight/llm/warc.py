@@ -109,11 +109,11 @@ def _new_archive(folder: str):
     files, root = open_folder(folder)
     files.create_dir(root, recursive=True)
     path = f"{root}/part-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.warc.gz"
-    return path, files.open_output_stream(path)
+    return path, files.open_output_stream(path, compression=None)
 
 
 def _open_archive(path: str, like: str):
-    return open_folder(like)[0].open_input_stream(path)
+    return open_folder(like)[0].open_input_stream(path, compression=None)
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
