@@ -37,6 +37,17 @@ def store(df: DataFrame, run_dir: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Rows that are sent to every task rather than shuffling the texts they are joined with.
+SENT_ROWS = 1_000_000
+
+
+def sent_if_small(stored: DataFrame, rows: int | None = None) -> DataFrame:
+    """``stored``, a table with short rows, to be broadcast if it has ``SENT_ROWS`` rows at most and
+    joined by shuffling otherwise.  ``rows`` tells how many it has if they are known or long."""
+    rows = stored.count() if rows is None else rows
+    return F.broadcast(stored) if rows <= SENT_ROWS else stored
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the fifth of all documents that no model learns from."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0

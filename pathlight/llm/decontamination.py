@@ -16,9 +16,12 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathlight.llm.common import read_table, store
+from pathlight.llm.common import read_table, sent_if_small, store
 from pathlight.plans.workspace import new_run_dir
 
+#: Fingerprints that every task gets at once, 8 bytes each.  A larger benchmark is looked for in
+#: several passes over the documents.
+SENT_FINGERPRINTS = 1_000_000
 #: Words that a document must share with an item; shorter items must occur whole.
 WINDOW_WORDS = 10
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -44,8 +47,8 @@ def sequence_words(window: int) -> int:
 
 
 def fingerprints(texts: DataFrame, window: int) -> DataFrame:
-    """Winnow ``texts(words, ...)``: rows ``(start, fingerprint, ...)`` for windows of ``window``
-    words.
+    """Winnow ``texts(words, ...)``: rows ``(words, ..., start, fingerprint)`` for windows of
+    ``window`` words.
 
     A window's fingerprint is the smallest hash of its word sequences.  Neighbouring windows
     mostly share it, and then only the first stands for them; after as many windows as there are
@@ -53,7 +56,7 @@ def fingerprints(texts: DataFrame, window: int) -> DataFrame:
     """
     size = sequence_words(window)
     span = window - size + 1
-    others = [c for c in texts.columns if c != "words"]
+    others = texts.columns
     hashed = texts.select(*others, F.transform(
         "words", lambda w, i: F.xxhash64(w, *[F.get("words", i + j) for j in range(1, size)])).alias("hashes"))
     # Sequences that would run past the end of the text are in no window.
@@ -88,30 +91,26 @@ def leaked_texts(docs: DataFrame, benchmark: DataFrame, run_dir: str,
     sorted strings.  Items without an id count for ``n_hit`` only.
     """
     passages = store(item_windows(benchmark, window), run_dir, "passages")
-    texts = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), words_of(F.col("text")).alias("words"))
-    found = None
+    texts = docs.select(text_key(F.col("text")).alias("text_key"), words_of(F.col("text")).alias("words"))
+    hits = None
     for length in sorted(row.length for row in passages.select("length").distinct().collect()):
         known = passages.where(F.col("length") == length).select(F.split("passage", " ").alias("words"))
         known = store(fingerprints(known, length).select("fingerprint").distinct(), run_dir, f"known-{length}")
-        hits = (fingerprints(texts, length).join(known, "fingerprint").groupBy("text_key")
-                .agg(F.min("doc_id").alias("doc_id"), F.collect_set("start").alias("starts"))
-                .withColumn("length", F.lit(length)))
-        found = hits if found is None else found.union(hits)
-    if found is None:
+        passes = -(-known.count() // SENT_FINGERPRINTS)
+        for number in range(passes):
+            part = known.where(F.pmod("fingerprint", F.lit(passes)) == number)
+            # A hit stands for as many windows as share its fingerprint; their words are cut out
+            # where the hit is found, so the texts themselves are never shuffled.
+            around = F.slice("words", F.col("start") + 1, 2 * length - sequence_words(length))
+            found = (fingerprints(texts, length).join(F.broadcast(part), "fingerprint")
+                     .select("text_key", "start", F.lit(length).alias("length"), around.alias("around")))
+            hits = found if hits is None else hits.union(found)
+    if hits is None:
         return docs.sparkSession.createDataFrame([], "text_key string, n_hit long, item_ids array<string>")
-    found = store(found, run_dir, "hits")
-
-    # One document of each different text is read again for its words.
-    same = (texts["text_key"] == found["text_key"]) & texts["doc_id"].eqNullSafe(found["doc_id"])
-    span = F.col("length") - F.floor((F.col("length") + 1) / 2)
-    last = F.size("words") - F.col("length")
-    near = F.array_distinct(F.flatten(F.transform("starts", lambda s: F.sequence(s, F.least(s + span, last)))))
-    compared = (texts.join(found, same).select(found["text_key"], "length", "words", near.alias("starts"))
-                .select("text_key", "length", F.explode(F.transform("starts", lambda s: F.struct(
-                    s.cast("int").alias("start"),
-                    F.array_join(F.slice(F.col("words"), (s + 1).cast("int"), F.col("length")), " ")
-                    .alias("passage")))).alias("at"))
-                .select("text_key", "length", "at.start", "at.passage"))
+
+    compared = (hits.withColumn("shift", F.explode(F.sequence(F.lit(0), F.size("around") - F.col("length"))))
+                .select("text_key", "length", (F.col("start") + F.col("shift")).alias("start"),
+                        F.array_join(F.slice("around", F.col("shift") + 1, F.col("length")), " ").alias("passage")))
     leaks = compared.join(passages, ["length", "passage"]).groupBy("text_key").agg(
         F.array_sort(F.collect_set(F.struct("start", (F.col("start") + F.col("length")).alias("end")))).alias("spans"),
         F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
@@ -140,7 +139,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, run_dir: str) -> DataFrame
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, run_dir: str) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark passage."""
-    leaks = leaked_texts(docs, benchmark, run_dir)
+    leaks = sent_if_small(leaked_texts(docs, benchmark, run_dir).select("text_key"))
     return docs.join(leaks, text_key(docs["text"]) == leaks["text_key"], "left_anti")
 
 

@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathlight.llm.common import read_table, store
+from pathlight.llm.common import read_table, sent_if_small, store
 from pathlight.plans.workspace import new_run_dir
 
 #: Shorter lines are never removed, nor are lines of fewer documents.
@@ -158,15 +158,16 @@ def repeated_lines(docs: DataFrame, run_dir: str, documents: int = LINE_DOCUMENT
                   .mapInArrow(suspects, f"doc_id {kind}, line binary").distinct(), run_dir, "suspects")
     frequent = store(found.groupBy("line").agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper"))
                      .where(F.col("n") >= documents).select("line", "keeper"), run_dir, "frequent")
-    return (found.join(frequent, "line").where(F.col("doc_id") != F.col("keeper"))
-            .groupBy("doc_id").agg(F.collect_list("line").alias("lines")))
+    lost = store(found.join(frequent, "line").where(F.col("doc_id") != F.col("keeper"))
+                 .groupBy("doc_id").agg(F.collect_list("line").alias("lines")), run_dir, "lost")
+    return sent_if_small(lost, lost.agg(F.sum(F.size("lines"))).first()[0] or 0)
 
 
 def drop_repeated_lines(docs: DataFrame, run_dir: str, documents: int = LINE_DOCUMENTS) -> DataFrame:
     """``(doc_id, text, n_lines, n_dropped)`` for each row of ``docs(doc_id, text)``, without the
     lines that many documents repeat.  The other lines stay as they are, joined by newlines.  Null
     and empty texts are one empty line."""
-    lines = repeated_lines(docs, run_dir, documents).withColumnRenamed("doc_id", "loser")
+    lines = repeated_lines(docs, run_dir, documents)
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,8 +185,7 @@ def drop_repeated_lines(docs: DataFrame, run_dir: str, documents: int = LINE_DOC
             yield pa.record_batch([batch.column(0), pa.array(texts, pa.binary()), pa.array(before, pa.int64()),
                                    pa.array(dropped, pa.int64())], names=["doc_id", "text", "n_lines", "n_dropped"])
 
-    return (docs.select("doc_id", F.col("text").cast("binary")).join(lines, F.col("doc_id") == F.col("loser"), "left")
-            .select("doc_id", "text", "lines")
+    return (docs.select("doc_id", F.col("text").cast("binary")).join(lines, "doc_id", "left")
             .mapInArrow(rewrite, f"doc_id {kind}, text binary, n_lines long, n_dropped long")
             .withColumn("text", F.col("text").cast("string")))
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pathlight.llm.common import read_table, store
+from pathlight.llm.common import read_table, sent_if_small, store
 from pathlight.plans.workspace import new_run_dir
 
 #: Weights of the sources in the order of their names, repeating.
@@ -123,12 +123,12 @@ def mix_documents(docs: DataFrame, run_dir: str, weights: tuple[int, ...] = WEIG
                   budget: float = BUDGET, rounds: int = ROUNDS) -> DataFrame:
     """The mix itself: rows of ``docs``, with the columns of ``docs``, each as often as taken."""
     _, plan = plan_mix(docs, run_dir, weights, budget, rounds)
-    plan = plan.where("copies > 0").select(
-        F.struct("doc_id", "source", "place").alias("planned"), "copies")
+    plan = store(plan.where("copies > 0").select(
+        F.struct("doc_id", "source", "place").alias("planned"), "copies"), run_dir, "taken")
     place = F.xxhash64(docs["doc_id"], docs["text"])
     same = ((plan["planned.place"] == place) & plan["planned.doc_id"].eqNullSafe(docs["doc_id"])
             & plan["planned.source"].eqNullSafe(docs["source"]))
-    return (docs.join(plan, same)
+    return (docs.join(sent_if_small(plan), same)
             .select(F.struct(*[docs[c] for c in docs.columns]).alias("row"),
                     F.explode(F.sequence(F.lit(1), plan["copies"])))
             .select("row.*"))

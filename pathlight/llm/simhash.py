@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathlight.llm.common import read_table, store, whole_groups
+from pathlight.llm.common import read_table, sent_if_small, store, whole_groups
 from pathlight.llm.components import connected_components, merge_groups
 from pathlight.plans.workspace import new_run_dir
 
@@ -139,10 +139,14 @@ def _signed(mask: int) -> int:
 def without_near_duplicates(docs: DataFrame, run_dir: str) -> DataFrame:
     """One row of ``docs`` for each group of near duplicates: that of the smallest ``doc_id``.
     Rows without a ``doc_id`` can't be told apart by their group and stay."""
-    kept = (near_duplicates(docs, run_dir).where(F.col("doc_id") == F.col("component_id"))
-            .select(F.col("doc_id").alias("kept")).distinct())
-    named = docs.join(kept, docs["doc_id"] == kept["kept"], "left_semi").dropDuplicates(["doc_id"])
-    return named.union(docs.where(docs["doc_id"].isNull()))
+    kept = store(near_duplicates(docs, run_dir).where(F.col("doc_id") == F.col("component_id"))
+                 .groupBy("doc_id").agg(F.count("*").alias("rows")).withColumnRenamed("doc_id", "kept"),
+                 run_dir, "kept")
+    once, repeated = kept.where("rows = 1"), kept.where("rows > 1")
+    return (docs.join(sent_if_small(once), docs["doc_id"] == once["kept"], "left_semi")
+            .union(docs.join(sent_if_small(repeated), docs["doc_id"] == repeated["kept"], "left_semi")
+                   .dropDuplicates(["doc_id"]))
+            .union(docs.where(docs["doc_id"].isNull())))
 
 
 def run_near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
