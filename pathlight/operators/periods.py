@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 def ts_literal(value: str | dt.datetime) -> Column:
     """A wall-clock timestamp literal; a date string means midnight."""
-    if isinstance(value, dt.datetime):
-        return F.lit(value).cast("timestamp_ntz")
-    return F.lit(value).cast("timestamp_ntz")
+    # As text, since Spark would move a datetime literal into the session's time zone.
+    return F.lit(str(value)).cast("timestamp_ntz")
 
 
 def before(col: str | Column, cutoff: str | dt.datetime) -> Column:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from pathlight.functions.classify import channel
 from pathlight.functions.ratios import money_ratio, ratio
 from pathlight.operators.orders import MONEY_SUM, session_orders
 from pathlight.operators.pages import session_landing
-from pathlight.operators.periods import before, between
+from pathlight.operators.periods import before, between, ts_literal
 from pathlight.plans.workspace import new_run_dir, save_named_table
 from pathlight.sources.tables import read_web_tables
 
@@ -60,14 +61,10 @@ def landed_sessions(sessions: DataFrame, pageviews: DataFrame, cohort: Column |
     Columns: ``website_session_id``, ``first_pageview_id``, ``last_pageview_id``,
     ``landing_page``, ``bounced`` and the session columns named in ``keep``.
     """
-    if cohort is None:
-        return session_landing(pageviews).join(sessions.select(SESSION_ID, *keep), SESSION_ID,
-                                               "inner")
-    # Keep only the cohort's pageviews before the per-session aggregate, so a narrow
-    # period shuffles only its own pageviews.
-    s = sessions.where(cohort).select(SESSION_ID, *keep)
-    views = pageviews.join(s.select(SESSION_ID), SESSION_ID, "left_semi")
-    return session_landing(views).join(s, SESSION_ID, "inner")
+    # Pageviews are summed up per session first, map-side, so that a session with a large share
+    # of them is one row when it is joined.
+    members = sessions if cohort is None else sessions.where(cohort)
+    return session_landing(pageviews).join(members.select(SESSION_ID, *keep), SESSION_ID, "inner")
 
 
 def bounce_by(landed: DataFrame, *keys: str | Column) -> DataFrame:
@@ -199,25 +196,26 @@ def ab_test_bootstrap_interval(sessions: DataFrame, pageviews: DataFrame,
 
     Resampling each landing page's sessions with replacement changes only how many of them
     bounced, and that count is exactly Binomial(n, b / n).  So Spark first reduces the test
-    window to the four counts, then draws the replicates in parallel (one seeded stream per
-    partition of ``spark.range``), and takes the interval with Spark's exact percentile.
+    window to the four counts, then draws the replicates in parallel (a seeded stream per
+    landing page and partition of ``spark.range``), and takes the interval with Spark's exact percentile.
     """
     spark = sessions.sparkSession
     counts = ab_counts(sessions, pageviews, control, variant, start, end)
     n_parts = max(1, min(64, replicates // 250))
 
     def draw(batches):
-        import numpy as np
+        streams = None
         for pdf in batches:
             if pdf.empty:
                 continue
-            part = int(pdf["rep"].iloc[0]) // max(1, replicates // n_parts)
-            rng = np.random.default_rng([seed, part])
+            if streams is None:  # a partition's batches continue its streams, whatever their size
+                first = int(pdf["rep"].iloc[0])
+                streams = [np.random.default_rng([seed, first, page]) for page in range(2)]
             n1, b1 = int(pdf["n1"].iloc[0]), int(pdf["b1"].iloc[0])
             n2, b2 = int(pdf["n2"].iloc[0]), int(pdf["b2"].iloc[0])
             size = len(pdf)
-            r1 = rng.binomial(n1, b1 / n1, size) / n1 if n1 else np.full(size, np.nan)
-            r2 = rng.binomial(n2, b2 / n2, size) / n2 if n2 else np.full(size, np.nan)
+            r1 = streams[0].binomial(n1, b1 / n1, size) / n1 if n1 else np.full(size, np.nan)
+            r2 = streams[1].binomial(n2, b2 / n2, size) / n2 if n2 else np.full(size, np.nan)
             yield pd.DataFrame({"rep": pdf["rep"].to_numpy(), "diff": r2 - r1})
 
     # The four counts are one row; a constant key attaches them to every replicate.
@@ -291,7 +289,7 @@ def landing_page_ab_test(spark: SparkSession, sessions: DataFrame, pageviews: Da
               .agg(F.count(F.lit(1)).alias("sessions"),
                    F.count_if(F.col("bounced").isNotNull()).alias("bounce_sessions"))
               .withColumn("bounce_rate", ratio("bounce_sessions", "sessions", 4)))
-    launch_lit = (F.lit(launch) if launch is not None else F.lit(None)).cast("timestamp_ntz")
+    launch_lit = F.lit(None).cast("timestamp_ntz") if launch is None else ts_literal(launch)
     return report.withColumn("launch", launch_lit)
 
 
@@ -367,35 +365,26 @@ def run_landing_page_ab_test_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 # --- reference SQL (DuckDB) ----------------------------------------------------------------
-# Written as the original chain of steps: first pageview id, join back for its url, bounced
-# sessions by distinct id count, then a right join of bounces onto landings.
-
-def _bounce_chain_sql(cohort_where: str, extra_cols: str = "", group_cols: str = "landing_page") -> str:
-    return f"""
-WITH pv AS (SELECT DISTINCT * FROM website_pageviews),
-cohort AS (SELECT website_session_id{extra_cols} FROM website_sessions WHERE {cohort_where}),
-first_pv AS (
-    SELECT pv.website_session_id, MIN(pv.website_pageview_id) AS first_id
-    FROM pv JOIN cohort USING (website_session_id) GROUP BY 1
-), landing AS (
-    SELECT f.website_session_id, pv.pageview_url AS landing_page
-    FROM first_pv f JOIN pv ON pv.website_pageview_id = f.first_id
-), bounced AS (
-    SELECT website_session_id FROM pv
-    WHERE website_session_id IN (SELECT website_session_id FROM landing)
-    GROUP BY 1 HAVING COUNT(DISTINCT website_pageview_id) = 1
-), g AS (
-    SELECT {group_cols}, COUNT(DISTINCT l.website_session_id) AS sessions,
-           COUNT(DISTINCT b.website_session_id) AS bounce_sessions
-    FROM bounced b RIGHT JOIN landing l ON b.website_session_id = l.website_session_id
-    JOIN cohort c ON c.website_session_id = l.website_session_id
-    GROUP BY ALL
-)
-SELECT *, CAST((2 * bounce_sessions * 10000 + sessions) // NULLIF(2 * sessions, 0) AS DOUBLE)
-          / 10000 AS bounce_rate
-FROM g
+# A session's landing page is the url of its lowest pageview id, and it bounced if that id is also
+# its highest.
+
+_LANDED_SQL = """
+SELECT website_session_id, arg_min_null(pageview_url, website_pageview_id) AS landing_page,
+    min(website_pageview_id) AS lowest, max(website_pageview_id) AS highest
+FROM website_pageviews
+WHERE website_session_id IN (SELECT website_session_id FROM website_sessions WHERE {period})
+GROUP BY website_session_id
 """
 
+_BOUNCE_SQL = """
+SELECT landing_page, count(*) AS sessions, count(*) FILTER (lowest = highest) AS bounce_sessions,
+    CAST((20000 * bounce_sessions + sessions) // (2 * sessions) AS DOUBLE) / 10000 AS bounce_rate
+FROM ({landed}) GROUP BY landing_page
+"""
+
+_BASELINE_SQL = _LANDED_SQL.format(period="created_at < TIMESTAMP '2012-06-09'")
+_TEST_SQL = _LANDED_SQL.format(
+    period="created_at >= TIMESTAMP '2012-06-19' AND created_at <= TIMESTAMP '2012-09-01'")
 
 PAGE_FIRST_SEEN_SQL = """
 SELECT pageview_url, MIN(created_at) AS first_pageview
@@ -404,37 +393,16 @@ WHERE pageview_url IN ('/lander-1') AND created_at IS NOT NULL
 GROUP BY 1
 """
 
-BOUNCE_RATE_BASELINE_SQL = _bounce_chain_sql("created_at < TIMESTAMP '2012-06-09 00:00:00'")
+BOUNCE_RATE_BASELINE_SQL = _BOUNCE_SQL.format(landed=_BASELINE_SQL)
 
-BOUNCE_RATE_TEST_SQL = _bounce_chain_sql(
-    "created_at BETWEEN TIMESTAMP '2012-06-19 00:00:00' AND TIMESTAMP '2012-09-01 00:00:00'")
+BOUNCE_RATE_TEST_SQL = _BOUNCE_SQL.format(landed=_TEST_SQL)
 
-SESSION_FIRST_PAGEVIEW_SQL = """
-SELECT p.website_session_id, MIN(p.website_pageview_id) AS first_pageview_id
-FROM website_pageviews p JOIN website_sessions s USING (website_session_id)
-WHERE s.created_at BETWEEN TIMESTAMP '2012-06-19 00:00:00' AND TIMESTAMP '2012-09-01 00:00:00'
-GROUP BY 1
-"""
+SESSION_FIRST_PAGEVIEW_SQL = f"SELECT website_session_id, lowest AS first_pageview_id FROM ({_TEST_SQL})"
 
-SESSION_LANDING_PAGE_SQL = """
-WITH f AS (
-    SELECT p.website_session_id, MIN(p.website_pageview_id) AS first_id
-    FROM website_pageviews p JOIN website_sessions s USING (website_session_id)
-    WHERE s.created_at BETWEEN TIMESTAMP '2012-06-19 00:00:00'
-                           AND TIMESTAMP '2012-09-01 00:00:00'
-    GROUP BY 1
-)
-SELECT DISTINCT f.website_session_id, p.pageview_url AS landing_page
-FROM f JOIN website_pageviews p ON p.website_pageview_id = f.first_id
-"""
+SESSION_LANDING_PAGE_SQL = f"SELECT website_session_id, landing_page FROM ({_TEST_SQL})"
 
-BOUNCED_SESSIONS_SQL = """
-SELECT p.website_session_id, MIN(p.pageview_url) AS landing_page,
-       COUNT(DISTINCT p.website_pageview_id) AS number_of_pages
-FROM website_pageviews p JOIN website_sessions s USING (website_session_id)
-WHERE s.created_at BETWEEN TIMESTAMP '2012-06-19 00:00:00' AND TIMESTAMP '2012-09-01 00:00:00'
-GROUP BY 1
-HAVING COUNT(DISTINCT p.website_pageview_id) = 1
+BOUNCED_SESSIONS_SQL = f"""
+SELECT website_session_id, landing_page, 1 AS number_of_pages FROM ({_TEST_SQL}) WHERE lowest = highest
 """
 
 LANDING_PAGE_WEEKLY_TREND_SQL = """

@@ -84,6 +84,8 @@ def page_reach_probability(pageviews: DataFrame, target: str = TARGET,
                 reach = new
                 break
         reach = new
+    else:
+        raise RuntimeError(f"reach has not settled after {max_squarings} squarings")
     states = out.select(F.col("src").alias("url")).unionByName(
         spark.createDataFrame([(target,)], "url string"))
     result = (states.join(reach, "url", "left")
