@@ -24,6 +24,7 @@ from pathlight.operators.orders import (
     session_orders,
 )
 from pathlight.operators.periods import known_sessions
+from pathlight.plans.outputs import exported
 from pathlight.sources.tables import read_web_tables
 
 SESSION_ID = "website_session_id"
@@ -172,17 +173,17 @@ def product_first_order(sessions: DataFrame, orders: DataFrame) -> DataFrame:
 
 def run_paid_search_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_web_tables(spark, data_dir)
-    return paid_search_conversion(t.sessions, t.orders)
+    return exported(paid_search_conversion(t.sessions, t.orders), "paid_search_conversion")
 
 
 def run_monthly_order_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_web_tables(spark, data_dir)
-    return monthly_order_kpis(t.sessions, t.orders)
+    return exported(monthly_order_kpis(t.sessions, t.orders), "monthly_order_kpis")
 
 
 def run_product_revenue_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_web_tables(spark, data_dir)
-    return product_revenue_margin(t.sessions, t.orders)
+    return exported(product_revenue_margin(t.sessions, t.orders), "product_revenue_margin")
 
 
 def run_session_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,6 @@ supersedes the previous files without this job deleting anything.
 
 from __future__ import annotations
 
-import datetime as dt
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +19,7 @@ from pathlight.plans.conversion import (
 from pathlight.plans.outputs import write_report_csv
 from pathlight.plans.seasonality import hourly_weekday_sessions
 from pathlight.plans.traffic import channel_mix_monthly, traffic_source_breakdown
-from pathlight.plans.workspace import export_root
+from pathlight.plans.workspace import new_export_dir
 from pathlight.sources.tables import WebTables, read_web_tables
 
 
@@ -56,6 +52,4 @@ def export_dashboard(spark: SparkSession, tables: WebTables, out_dir: str) -> Da
 
 
 def run_dashboard_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    out_dir = os.path.join(export_root(spark), f"dashboard-{stamp}-{uuid.uuid4().hex[:8]}")
-    return export_dashboard(spark, read_web_tables(spark, data_dir), out_dir)
+    return export_dashboard(spark, read_web_tables(spark, data_dir), new_export_dir(spark, "dashboard"))

@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame
 
+from pathlight.plans.workspace import new_export_dir
+
 
 def write_report_csv(report: DataFrame, root: str, name: str) -> str:
     """Write ``report`` as CSV with one header row into ``<root>/<name>`` and return the path.
@@ -20,12 +22,14 @@ def write_report_csv(report: DataFrame, root: str, name: str) -> str:
      .write
      .option("header", True)
      .option("nullValue", "")
+     .option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
      .csv(path))
     return path
 
 
-def read_report_csv(spark, path: str, schema) -> DataFrame:
-    """Read a report folder written by :func:`write_report_csv` back with its schema."""
-    return (spark.read.schema(schema).option("header", True)
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path))
+def exported(report: DataFrame, name: str) -> DataFrame:
+    """Write ``report`` as CSV into a new folder below the export root, and return it."""
+    write_report_csv(report, new_export_dir(report.sparkSession, name), name)
+    return report

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pathlight.functions.calendar import weekday
 from pathlight.functions.ratios import ratio
+from pathlight.plans.outputs import exported
 from pathlight.sources.tables import read_web_tables
 
 WEEKDAY_COLUMNS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
@@ -52,7 +53,7 @@ def run_hourly_session_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_hourly_weekday_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hourly_weekday_sessions(read_web_tables(spark, data_dir).sessions)
+    return exported(hourly_weekday_sessions(read_web_tables(spark, data_dir).sessions), "hourly_weekday_sessions")
 
 
 HOURLY_SESSION_COUNTS_SQL = """

@@ -43,6 +43,12 @@ def export_root(spark: SparkSession) -> str:
     return configured or os.path.join(work_root(spark), "pathlight", "exports")
 
 
+def new_export_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one export; the one with the latest time in its name is current."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return os.path.join(export_root(spark), f"{name}-{stamp}-{uuid.uuid4().hex[:8]}")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext`` checkpoints at ``spark.checkpoint.dir`` if not done yet."""
     sc = spark.sparkContext
