@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pathlight.functions.calendar import weekday
 from pathlight.operators.orders import MONEY_SUM, margin_expr
+from pathlight.operators.periods import ts_literal
 from pathlight.plans.funnel import FUNNEL_PAGES, funnel_cohort, step_counts
 from pathlight.streaming.sink import ChangeTable
 
@@ -109,14 +110,16 @@ def start_hourly_sessions_watermark(session_stream: DataFrame, output_path: str,
     """Hourly counts that close each hour once the watermark (latest session start seen
     minus ``lateness``) passes its end; closed hours are appended to Parquet once and
     sessions arriving after their hour closed are dropped, so state stays bounded."""
-    counts = (session_stream.select(SESSION_ID, "created_at")
-              .withColumn("event_time", F.col("created_at").cast("timestamp"))
+    # Wall-clock times are counted in seconds, so the session's time zone can't shift an hour.
+    seconds = (F.col("created_at") - ts_literal("1970-01-01")).cast("interval second").cast("long")
+    counts = (session_stream.select(SESSION_ID, F.timestamp_seconds(seconds).alias("event_time"))
               .withWatermark("event_time", lateness)
               .groupBy(F.window("event_time", "1 hour").alias("w"))
               .agg(F.count(F.lit(1)).alias("sessions")))
-    start = F.col("w.start").cast("timestamp_ntz")
-    out = counts.select(F.to_date(start).alias("session_date"), F.hour(start).alias("hr"),
-                        weekday(F.to_date(start)).alias("weekday"), "sessions")
+    hours = F.floor(F.unix_seconds("w.start") / 3600)
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(hours / 24).cast("int"))
+    out = counts.select(day.alias("session_date"), F.pmod(hours, F.lit(24)).cast("int").alias("hr"),
+                        weekday(day).alias("weekday"), "sessions")
     writer = (out.writeStream.outputMode("append").format("parquet")
               .option("path", output_path).option("checkpointLocation", checkpoint)
               .queryName("hourly_sessions_watermark"))
