@@ -39,8 +39,8 @@ REMEMBERED = 400_000
 
 #: A word that ends at white space, a full stop or a comma, else whatever stands between
 #: white space.  The model splits at these places itself, so pieces encode as they do in
-#: their text.
-PIECE = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[\s.,]|$)|\S+")
+#: their text.  For the model, unlike for Python, the separators 1C to 1F are no white space.
+PIECE = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[\s.,]|$)|[\S\x1C-\x1F]+")
 #: Pieces that are a single word.
 ONE_WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
 
