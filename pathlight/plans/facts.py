@@ -28,7 +28,7 @@ from pathlight.functions.classify import channel, traffic_class
 from pathlight.operators.orders import session_orders
 from pathlight.operators.pages import session_page_counts
 from pathlight.plans.workspace import new_run_dir
-from pathlight.sources.ingest import merge_new_rows, read_stored
+from pathlight.sources.ingest import in_partitions, merge_new_rows, read_stored
 from pathlight.sources.tables import read_web_tables
 
 SESSION_ID = "website_session_id"
@@ -106,9 +106,9 @@ class SessionSummaryStore:
                  .unionByName(pageviews.select(SESSION_ID))
                  .unionByName(orders.select(SESSION_ID)).distinct())
         dates = (stored_sessions.select(SESSION_ID, DATE_PART)
-                 .join(named, SESSION_ID, "left_semi").select(DATE_PART).distinct())
+                 .join(named, SESSION_ID, "left_semi").select(DATE_PART))
 
-        cohort = stored_sessions.join(dates, DATE_PART, "left_semi")
+        cohort = in_partitions(stored_sessions, DATE_PART, dates)
         ids = cohort.select(SESSION_ID)
         summary = session_summary(
             cohort.drop(DATE_PART),

@@ -111,6 +111,18 @@ def clean_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
         os.path.join(out_dir, name, f"status={KEPT}"))
 
 
+def in_partitions(stored: DataFrame, name: str, rows: DataFrame) -> DataFrame:
+    """The partitions of ``stored``, a table partitioned by ``name``, whose value occurs in
+    ``rows``; Spark lists and reads no others.
+
+    The values are collected to become part of the filter.  Each is a folder of the table, so
+    there are only as many as there are days or months.
+    """
+    values = [row[0] for row in rows.select(name).distinct().collect()]
+    wanted = F.col(name).isin([v for v in values if v is not None])
+    return stored.where(wanted | F.col(name).isNull() if None in values else wanted)
+
+
 def merge_new_rows(spark: SparkSession, store: str, delivery: DataFrame, key: str,
                    partition_col: tuple[str, object] | None = None) -> DataFrame:
     """Append the rows of ``delivery`` whose ``key`` is not yet in the table at ``store``.
@@ -118,8 +130,8 @@ def merge_new_rows(spark: SparkSession, store: str, delivery: DataFrame, key: st
     ``partition_col`` is ``(name, expression)``: the stored table is partitioned by that
     derived column (for example the date of ``created_at``; NULL gets its own partition).
     Because a key's values never change between deliveries, its partition value is fixed,
-    and the anti join matches on the partition value too, so Spark reads only the stored
-    partitions that the delivery can touch.  Returns the stored table after the merge.
+    so only the stored partitions that the delivery touches are read.  Returns the stored
+    table after the merge.
     """
     rows = delivery.dropDuplicates([key])
     parts = []
@@ -130,6 +142,8 @@ def merge_new_rows(spark: SparkSession, store: str, delivery: DataFrame, key: st
     stored = read_stored(spark, store)
     if stored is not None:
         have = stored.select(key, *parts)
+        for p in parts:
+            have = in_partitions(have, p, rows)
         cond = rows[key] == have[key]
         for p in parts:
             cond = cond & rows[p].eqNullSafe(have[p])

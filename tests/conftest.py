@@ -34,6 +34,8 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
+               # No checksum file beside each of the many small files of partitioned tables.
+               .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
                .config("spark.sql.warehouse.dir", os.path.join(work, "warehouse"))
                .config("spark.checkpoint.dir", os.path.join(work, "checkpoints"))
                .getOrCreate())

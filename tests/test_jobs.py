@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pathlight.plans import conversion, exports, facts
 from pathlight.plans.refresh import MonthlyReportStore
-from pathlight.sources.ingest import clean_table, load_web_tables, merge_new_rows
+from pathlight.sources.ingest import clean_table, in_partitions, load_web_tables, merge_new_rows
 from pathlight.sources.tables import PAGEVIEWS, SESSIONS, read_web_tables
 from pathlight.streaming import jobs
 from tests.helpers import rows_of
@@ -46,6 +46,21 @@ def test_merge_keeps_each_id_once_whatever_the_order(spark, odd_dir):
     assert rows_of(stored.select(*pv.columns).collect()) == rows_of(pv.distinct().collect())
 
 
+def test_merge_reads_only_the_days_of_a_delivery(spark):
+    store, day = os.path.join(fresh(), "rows"), ("day", F.to_date("at"))
+    rows = spark.sql("SELECT id, IF(id = 5, NULL, timestamp_ntz'2020-01-01 12:00:00' + make_dt_interval(id)) AS at "
+                     "FROM range(6)")
+    merge_new_rows(spark, store, rows, "id", day)
+    for wanted in ([2], [5], [1, 5], []):
+        delivery = rows.where(F.col("id").isin(wanted))
+        read = in_partitions(spark.read.parquet(store), "day", delivery.withColumn(*day))
+        assert sorted(r.id for r in read.collect()) == wanted
+        if wanted:
+            plan = read._jdf.queryExecution().executedPlan().toString()
+            assert "day" in plan.split("PartitionFilters: [")[1].split("]")[0]
+        assert merge_new_rows(spark, store, delivery, "id", day).count() == 6
+
+
 def test_upsert_equals_full_build(spark, odd_dir):
     t = read_web_tables(spark, odd_dir)
     cut = t.sessions.approxQuantile("website_session_id", [0.5], 0.0)[0]
