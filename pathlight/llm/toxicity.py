@@ -35,7 +35,7 @@ LEXICON = {
     INSULT: "idiot moron loser scum trash worthless stupid pathetic disgusting clown dumb "
             "imbecile bastard garbage vermin idiota estúpido imbécil basura imbécile ordure "
             "dummkopf abschaum trottel",
-    THREAT: "kill hurt destroy strangle stab shoot die burn töten umbringen tuer matar",
+    THREAT: "kill hurt destroy strangle stab shoot burn töten umbringen tuer matar",
     TARGET: "you your yours ur they them he she him her vous tu toi du ihr dich euch sie tú "
             "usted ustedes ellos",
     NEGATION: "not no never nobody isnt arent wasnt dont nicht kein keine nie pas jamais ni nunca",
@@ -43,6 +43,10 @@ LEXICON = {
             "dijo escribió",
 }
 KNOWN = {word: symbol for symbol, words in LEXICON.items() for word in words.split()}
+#: "die" is a threat if one of these English words is so many words away at most; otherwise it is
+#: taken for the German article.
+NEAR_DIE = frozenset("you your they he she him them to should must would could gonna go and the a".split())
+DIE_REACH = 3
 
 PIECE = re.compile(r"[^\W\d_]+|[.,;:!?\n]")
 STEM_LENGTHS = (4, 5, 6)
@@ -61,7 +65,8 @@ HITS = (STRONG, INSULT, THREAT)
 
 
 def target_arcs() -> Arcs:
-    """State 1 once the clause has named somebody."""
+    """State 1 once somebody is named.  Clauses that name somebody anywhere start in it, as the
+    target may follow: "I will kill you"."""
     return {(0, TARGET): (1, 0)} | {(1, hit): (1, TARGETED) for hit in HITS}
 
 
@@ -96,11 +101,14 @@ def compose(first: Arcs, second: Arcs) -> Arcs:
 
 
 GRAMMAR = compose(compose(target_arcs(), negation_arcs()), report_arcs())
+NAMED = GRAMMAR[0, TARGET][0]
 #: Everything the grammar can emit, and its weight before anything is learned.
 EMITTED = [hit | mark for hit in HITS for mark in range(0, 64, 8)]
 PRIOR = np.array([{STRONG: 3.0, INSULT: 2.0, THREAT: 0.3}[e & 7]
                   * (1.5 if e & TARGETED else 1) * (4 if e & TARGETED and e & 7 == THREAT else 1)
-                  * (0.3 if e & NEGATED else 1) * (0.5 if e & REPORTED else 1) for e in EMITTED])
+                  * (0.3 if e & NEGATED else 1) * (0.5 if e & REPORTED else 1) for e in EMITTED]
+                 # The length of a text with hits, as long texts hold some by chance; only learned.
+                 + [0.0])
 PRIOR_BIAS = -2.5
 
 
@@ -121,16 +129,23 @@ class Symbols(dict):
 
 
 def emitted(text: str | None, symbols: Symbols) -> np.ndarray:
-    """How often the grammar emits each of ``EMITTED`` in a text, on a log scale."""
-    counts = np.zeros(len(EMITTED))
-    read = bytes(map(symbols.__getitem__, PIECE.findall((text or "").lower())))
+    """How often the grammar emits each of ``EMITTED`` in a text, and the text's length in words
+    and marks if it emits anything, on a log scale."""
+    counts = np.zeros(len(EMITTED) + 1)
+    words = PIECE.findall((text or "").lower())
+    read = bytearray(map(symbols.__getitem__, words))
+    for at, word in enumerate(words):
+        if word == "die" and read[at] == OTHER and not NEAR_DIE.isdisjoint(
+                words[max(0, at - DIE_REACH):at + DIE_REACH + 1]):
+            read[at] = THREAT
     for clause in read.split(bytes([END])):
         if any(hit in clause for hit in HITS):
-            state = 0
+            state = NAMED if TARGET in clause else 0
             for symbol in clause:
                 state, marks = GRAMMAR[state, symbol]
                 if symbol in HITS:
                     counts[EMITTED.index(symbol | marks)] += 1
+                    counts[-1] = len(words)
     return np.log1p(counts)
 
 

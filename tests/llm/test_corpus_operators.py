@@ -165,3 +165,16 @@ def test_toxic_clauses(spark):
     score = {r.doc_id: r.score for r in toxicity.score_documents(docs, labels, new_run_dir(spark, "test")).collect()}
     assert score[1] > 0.5 > score[3] > score[4] == score[5] == score[6]
     assert score[2] < score[1] and score[2] > score[4]
+
+
+def test_threats_name_their_target_before_or_after(spark):
+    # Made-up threats for the test, and harmless German sentences full of the article "die".
+    german = "Sie sah die Katze. Ihr gefiel die Stadt. Er gab ihr die Hand. Sie will die Blumen. Ihr kennt die Frau."
+    rows = [(1, "I will kill you"), (2, "you I will kill"), (3, "I will kill time"), (4, "I will kill you. " * 5),
+            (5, german), (6, "a quiet day"), (7, "you will die"), (8, "I will not kill you")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    score = {r.doc_id: r.score for r in toxicity.score_documents(docs, labels, new_run_dir(spark, "test")).collect()}
+    assert score[1] == score[2] == score[7] > score[8] > score[6]
+    assert score[1] > score[3] > score[6]
+    assert score[4] > 0.5 and score[5] == score[6]
