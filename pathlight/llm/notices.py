@@ -34,6 +34,13 @@ NOTICES = {
     "licensed under a creative commons attribution": "cc-by",
     "all rights reserved": "reserved",
 }
+#: How a notice names its licence, where other licences differ by a few characters only.  The first
+#: number is the version, and "version 2" may stand without its zero.
+NAMED_BY = {
+    "licensed under the apache license version 2 0": regex.compile(r"^\D* (?:2 ?0 |2 (?![1-9]))"),
+    "released under the mit license": regex.compile(r" mit \S"),
+    "subject to the terms of the mozilla public license": regex.compile(" (?:mozilla){e<=2} "),
+}
 #: One edit is allowed for so many characters of a notice.
 CHARACTERS_PER_EDIT = 12
 
@@ -54,9 +61,20 @@ def _search() -> tuple[ahocorasick.Automaton, dict[str, tuple[int, regex.Pattern
     return seeds, patterns
 
 
+def _names_licence(notice: str, line: str, start: int, end: int) -> bool:
+    """Whether the match from ``start`` to ``end``, read in whole words and with the word behind
+    it, names the notice's own licence."""
+    if notice not in NAMED_BY:
+        return True
+    first = line.rfind(" ", 0, start + 1) + 1
+    behind = " ".join(line[end:end + 40].split(" ", 2)[:2])
+    return bool(NAMED_BY[notice].search(f" {line[first:end]}{behind} "))
+
+
 def find_notices(line: str) -> list[tuple[str, int, int, int]]:
     """``(label, start, end, edits)`` of the notices in space-joined words, as positions of
-    characters.  Of overlapping matches for one notice the closest stays."""
+    characters.  Of overlapping matches for one notice the closest stays.  Edits never turn one
+    licence into another: what names it must match."""
     seeds, patterns = _search()
     tried, found = set(), {}
     for last, (length, where) in seeds.iter(line):
@@ -69,6 +87,8 @@ def find_notices(line: str) -> list[tuple[str, int, int, int]]:
             begin = max(0, start - edits)
             if match := pattern.search(line[begin:start + len(notice) + edits]):
                 span = sum(match.fuzzy_counts), match.start() + begin, match.end() + begin
+                if not _names_licence(notice, line, *span[1:]):
+                    continue
                 near = [s for s in found.get(notice, ()) if s[1] < span[2] and span[1] < s[2]]
                 if not near or span < min(near):
                     found[notice] = [s for s in found.get(notice, ()) if s not in near] + [span]

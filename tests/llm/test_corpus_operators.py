@@ -70,6 +70,25 @@ def test_phrases_and_misspelt_notices(docs):
     assert row.labels == "apache-2.0" and 0.9 < row.score < 1 and row.notices[0].edits == 1
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("Released under the MPL license, MIT", ""),
+    ("released under the MIT license", "mit"),
+    ("relesed under the MIT licence.", "mit"),
+    ("Licensed under the Apache License, Version 1.0", ""),
+    ("Licensed under the Apache License, Version 1.1; 2 authors", ""),
+    ("Licensed under the Apache License, Version 2.0 (3 files)", "apache-2.0"),
+    ("Licensed under the Apache License, Version 2", "apache-2.0"),
+    ("Licensed under the Apache License, Version 2, and more", "apache-2.0"),
+    ("Licensed under the Appache Licence, Verson 2.0", "apache-2.0"),
+    ("subject to the terms of the Nokia public license", ""),
+    ("subject to the terms of the Mozila public license", "mpl"),
+])
+def test_edits_do_not_turn_one_licence_into_another(text, labels):
+    # Made-up notices for the test, some misspelt on purpose.
+    assert ",".join(label for label, *_ in notices.find_notices(" " + " ".join(
+        w.decode() for w in notices.plain_words(text.encode())) + " ")) == labels
+
+
 def test_archive(spark, docs):
     pages = docs.selectExpr("doc_id AS page_id", "concat('http://a/', doc_id) AS url", "text AS html")
     read = warc.deduplicated_archive(pages, new_run_dir(spark, "test"))
