@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from pathlight.llm.common import held_out, read_table
 
-#: Letters told apart, a power of two; rarer characters and the gaps between words are one.
-LETTERS = 64
+#: Numbers for character sequences, at most; a prime.  Alphabets with more sequences share them.
+COLUMNS = 262_139
 #: Texts that are fitted: so many a language at most, and so many in all.
 TEXTS_PER_LANGUAGE, FITTED_TEXTS = 400, 4000
 LANDMARKS = 240
@@ -36,11 +36,13 @@ LETTER = re.compile(r"[^\W\d_]")
 class Sequences:
     """Finds which character sequences a text holds, as sorted numbers."""
 
-    size = LETTERS + LETTERS ** 2 + LETTERS ** 3
-
     def __init__(self, letters: str):
-        self.code = np.zeros(0x110000, np.int32)
-        self.code[[ord(c) for c in letters[:LETTERS - 1]]] = np.arange(1, min(len(letters), LETTERS - 1) + 1)
+        """Tells all of ``letters`` apart; other characters and the gaps between words are one."""
+        self.letters = len(letters) + 1
+        sequences = self.letters + self.letters ** 2 + self.letters ** 3
+        self.size, self.shared = min(sequences, COLUMNS), sequences > COLUMNS
+        self.code = np.zeros(0x110000, np.int64 if sequences >= 2 ** 31 else np.int32)
+        self.code[[ord(c) for c in letters]] = np.arange(1, self.letters)
         self.present = np.zeros(self.size, bool)
 
     def of(self, text: str | None) -> np.ndarray:
@@ -49,10 +51,10 @@ class Sequences:
         for at in range(0, len(text), CHARACTERS):
             chars = self.code[np.frombuffer(
                 f" {text[max(0, at - 2):at + CHARACTERS]} ".encode("utf-32-le", "surrogatepass"), "<u4")]
-            pairs = chars[:-1] * LETTERS + chars[1:]
-            self.present[chars] = True
-            self.present[LETTERS + pairs] = True
-            self.present[LETTERS + LETTERS ** 2 + pairs[:-1] * LETTERS + chars[2:]] = True
+            pairs = chars[:-1] * self.letters + chars[1:]
+            triples = pairs[:-1] * self.letters + chars[2:]
+            for numbers in (chars, self.letters + pairs, self.letters + self.letters ** 2 + triples):
+                self.present[numbers % self.size if self.shared else numbers] = True
         return np.flatnonzero(self.present)
 
 
@@ -82,7 +84,7 @@ def fit(texts: list[str], languages: list[str]) -> Callable[[Column], Column]:
         found = [sequences.of(t) for t in texts]
         chosen = found[:LANDMARKS]
         vocabulary = np.unique(np.concatenate(chosen))
-        column = np.full(Sequences.size, len(vocabulary), np.int32)
+        column = np.full(sequences.size, len(vocabulary), np.int32)
         column[vocabulary] = np.arange(len(vocabulary))
         landmarks = np.zeros((len(vocabulary), len(chosen)), np.float32)
         for i, s in enumerate(chosen):

@@ -175,6 +175,15 @@ def test_languages_of_held_out_texts(spark):
     assert all(told[i].held_out == brute_force.held_out(i) for i in told)
 
 
+def test_rare_letters_tell_languages_apart(spark):
+    # Made-up texts that share 80 letters and differ in one rarer letter.
+    pick = random.Random(2)
+    shared = ["".join(chr(0x4E00 + 4 * i + j) for j in range(4)) for i in range(20)] * 2
+    rows = [(i, " ".join([*pick.sample(shared, 40), "шщ"[i % 2]]), ["xx", "yy"][i % 2]) for i in range(200)]
+    found = language.identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert {r.doc_id: r.lang_pred for r in found.collect()} == {i: lang for i, _, lang in rows}
+
+
 def test_toxic_clauses(spark):
     # Made-up insults for the test.
     rows = [(1, "you are a worthless idiot"), (2, "you are not an idiot"), (3, "he said you are an idiot"),
