@@ -9,7 +9,7 @@ from urllib.parse import urlsplit
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs as pafs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Maps A-Z to a-z, keeps 0-9, a-z and every byte of a non-ASCII character, and turns all
@@ -59,6 +59,25 @@ def sample_rows(df: DataFrame, key: str, rows: int) -> DataFrame:
     return df.orderBy(F.xxhash64(F.col(key)), F.col(key)).limit(rows)
 
 
+def ranked(rows: DataFrame, group: str, order: list[str], run_dir: str) -> DataFrame:
+    """``rows`` with ``rank``, each row's place in its group from 0 on, and ``size``, the rows of the
+    group.  ``group`` must not hold nulls; nulls in ``order`` come first, and rows equal in all of
+    ``order`` are ranked in any order.
+
+    Rows are dealt out by range first, so that even one group with all rows is ranked by many
+    tasks.  The ranges are stored below ``run_dir``, a fresh folder.
+    """
+    dealt = store(rows.repartitionByRange(group, *order).withColumn("part", F.spark_partition_id()), run_dir, "dealt")
+    parts = dealt.groupBy(group, "part").agg(F.count("*").alias("rows"))
+    whole = Window.partitionBy(group)
+    earlier = whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select(group, "part", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("start"),
+                          F.sum("rows").over(whole).alias("size"))
+    within = Window.partitionBy(group, "part").orderBy(*order)
+    return (dealt.withColumn("rank", F.row_number().over(within) - 1).join(starts, [group, "part"])
+            .select(*rows.columns, (F.col("start") + F.col("rank")).alias("rank"), "size"))
+
+
 def open_folder(path: str) -> tuple[pafs.FileSystem, str]:
     """File system and path of a shared folder given as a plain path or a URI, for tasks that
     write or read binary files there."""
