@@ -13,6 +13,9 @@ Each module is one operator over a DataFrame of documents, pages or embeddings,
 * ``embeddings``      -- groups of near-duplicate vectors by cosine.
 * ``mixing``          -- draws sources in given proportions.
 * ``lines``           -- removes lines that many documents repeat.
+* ``edits``           -- fingerprints that stay alike when a text is edited.
+* ``manifest``        -- proofs that a dataset holds a row.
+* ``conversations``   -- a trie of conversations that begin alike.
 
 ``common`` holds what they share, ``components`` joins links into groups.
 """
