@@ -23,6 +23,10 @@ from pathlight.plans.workspace import new_export_dir
 from pathlight.sources.tables import WebTables, read_web_tables
 
 
+#: Reports whose length grows with the traffic; the others have a row per month or hour.
+GROWING_REPORTS = ("traffic_source_breakdown",)
+
+
 def dashboard_reports(tables: WebTables) -> dict[str, DataFrame]:
     """The six dashboard reports with default parameters, each in its report's sort order."""
     s, o = tables.sessions, tables.orders
@@ -41,7 +45,7 @@ def export_dashboard(spark: SparkSession, tables: WebTables, out_dir: str) -> Da
     number of data rows written."""
     counts = []
     for name, report in dashboard_reports(tables).items():
-        path = write_report_csv(report, out_dir, name)
+        path = write_report_csv(report, out_dir, name, one_file=name not in GROWING_REPORTS)
         written = spark.read.option("header", True).csv(path)
         counts.append(written.agg(F.count(F.lit(1)).cast("long").alias("rows_written"))
                       .select(F.lit(name).alias("report"), "rows_written"))

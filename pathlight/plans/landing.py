@@ -164,27 +164,29 @@ def ab_counts(sessions: DataFrame, pageviews: DataFrame, control: str = CONTROL_
 
 
 @F.pandas_udf(T.DoubleType())
-def _two_sided_normal_p(z: pd.Series) -> pd.Series:
+def two_sided_normal_p(z: pd.Series) -> pd.Series:
     """P(|N(0,1)| > |z|) = erfc(|z| / sqrt 2); NULL stays NULL."""
     return z.map(lambda v: math.erfc(abs(v) / math.sqrt(2.0)) if pd.notna(v) else None)
 
 
+def with_proportions(counts: DataFrame) -> DataFrame:
+    """``counts`` with the bounce rates ``p1`` and ``p2``, their difference ``diff``, and ``z``, the
+    difference in standard errors of the pooled rate; NULL where a divisor is 0."""
+    n1, b1, n2, b2 = (F.col(x).cast("double") for x in ("n1", "b1", "n2", "b2"))
+    p = F.try_divide(b1 + b2, n1 + n2)
+    se = F.sqrt(p * (F.lit(1.0) - p) * (F.try_divide(F.lit(1.0), n1) + F.try_divide(F.lit(1.0), n2)))
+    rates = counts.select("*", F.try_divide(b1, n1).alias("p1"), F.try_divide(b2, n2).alias("p2"), se.alias("se"))
+    return (rates.withColumn("diff", F.col("p2") - F.col("p1"))
+            .withColumn("z", F.try_divide("diff", "se")).drop("se"))
+
+
 def ab_test_bounce_significance(sessions: DataFrame, pageviews: DataFrame,
                                 control: str = CONTROL_PAGE, variant: str = TEST_PAGE,
                                 start: str = TEST_START, end: str = TEST_END) -> DataFrame:
     """Two-proportion z test of the variant's bounce rate against the control's."""
-    c = ab_counts(sessions, pageviews, control, variant, start, end)
-    n1, b1, n2, b2 = (F.col(x).cast("double") for x in ("n1", "b1", "n2", "b2"))
-    p1 = F.try_divide(b1, F.nullif(n1, F.lit(0.0)))
-    p2 = F.try_divide(b2, F.nullif(n2, F.lit(0.0)))
-    p = F.try_divide(b1 + b2, F.nullif(n1 + n2, F.lit(0.0)))
-    se = F.sqrt(p * (F.lit(1.0) - p) * (F.try_divide(F.lit(1.0), F.nullif(n1, F.lit(0.0)))
-                                        + F.try_divide(F.lit(1.0), F.nullif(n2, F.lit(0.0)))))
-    with_p = c.select("n1", "b1", "n2", "b2", p1.alias("p1"), p2.alias("p2"),
-                      (p2 - p1).alias("diff"), se.alias("se"))
-    with_z = with_p.withColumn("z", F.try_divide(F.col("diff"), F.nullif("se", F.lit(0.0))))
+    with_z = with_proportions(ab_counts(sessions, pageviews, control, variant, start, end))
     return with_z.select("n1", "b1", "n2", "b2", "p1", "p2", "diff", "z",
-                         _two_sided_normal_p("z").alias("p_value"))
+                         two_sided_normal_p("z").alias("p_value"))
 
 
 def ab_test_bootstrap_interval(sessions: DataFrame, pageviews: DataFrame,
