@@ -50,7 +50,7 @@ class MonthlyReportStore:
             sessions.select(SESSION_ID, "created_at"), SESSION_ID, (MONTH, month_of))
         placed = orders.join(
             stored_sessions.select(SESSION_ID, MONTH), SESSION_ID, "inner")
-        merge_new_rows(spark, self.orders_path, placed, "order_id", (MONTH, F.col(MONTH)))
+        stored_orders = merge_new_rows(spark, self.orders_path, placed, "order_id", (MONTH, F.col(MONTH)))
 
         touched_rows = (sessions.select(month_of.alias(MONTH))
                         .unionByName(placed.select(MONTH)).distinct().collect())
@@ -58,8 +58,8 @@ class MonthlyReportStore:
         if not touched:
             return
         in_months = F.col(MONTH).isin(touched)
-        month_sessions = spark.read.parquet(self.sessions_path).where(in_months)
-        month_orders = spark.read.parquet(self.orders_path).where(in_months).drop(MONTH)
+        month_sessions = stored_sessions.where(in_months)
+        month_orders = stored_orders.where(in_months).drop(MONTH)
         report = monthly_order_kpis(month_sessions.drop(MONTH), month_orders)
         (report.hint("rebalance", "yr", "mo")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

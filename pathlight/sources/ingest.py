@@ -18,6 +18,7 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pathlight.sources.tables import (
     ORDERS,
@@ -35,10 +36,11 @@ NULL_KEY = "null_key"
 UNKNOWN_SESSION = "unknown_session"
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing has been stored there yet."""
+def read_stored(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been stored there yet.  With a ``schema``,
+    a table to which only empty batches were written is read as empty."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
@@ -139,7 +141,7 @@ def merge_new_rows(spark: SparkSession, store: str, delivery: DataFrame, key: st
         pname, pexpr = partition_col
         rows = rows.withColumn(pname, pexpr)
         parts = [pname]
-    stored = read_stored(spark, store)
+    stored = read_stored(spark, store, rows.schema)
     if stored is not None:
         have = stored.select(key, *parts)
         for p in parts:
@@ -148,8 +150,9 @@ def merge_new_rows(spark: SparkSession, store: str, delivery: DataFrame, key: st
         for p in parts:
             cond = cond & rows[p].eqNullSafe(have[p])
         rows = rows.join(have, cond, "left_anti")
+    schema = rows.schema
     if parts:
         # Few files per partition value; adaptive execution still splits a hot value.
         rows = rows.hint("rebalance", *parts)
     rows.write.mode("append").partitionBy(*parts).parquet(store)
-    return spark.read.parquet(store)
+    return spark.read.schema(schema).parquet(store)

@@ -2,15 +2,18 @@
 
 import os
 import tempfile
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from pathlight.plans import conversion, exports, facts
+from pathlight.plans.outputs import write_report_csv
 from pathlight.plans.refresh import MonthlyReportStore
 from pathlight.sources.ingest import clean_table, in_partitions, load_web_tables, merge_new_rows
 from pathlight.sources.tables import PAGEVIEWS, SESSIONS, read_web_tables
 from pathlight.streaming import jobs
 from tests.helpers import rows_of
+from tests.test_semantics import orders_df, sessions_df, ts
 
 
 def fresh():
@@ -89,6 +92,30 @@ def test_refresh_equals_full_report(spark, odd_dir):
     assert rows_of(store.report().collect()) == rows_of(full.collect())
 
 
+def test_single_days_in_any_order_give_the_full_report(spark):
+    # Made-up days; the first to arrive has no orders.
+    days = {"2013-01-31": [1, 2], "2013-02-01": [3], "2012-12-05": [4, 5]}
+    orders = {2: (10, 1, Decimal("9.99")), 3: (11, 2, None), 5: (12, None, Decimal("1.00"))}
+    s = sessions_df(spark, [(i, ts(f"{d} 23:59:59"), None, None, None, None) for d, ids in days.items() for i in ids])
+    o = orders_df(spark, [(o, i, product, price, None) for i, (o, product, price) in orders.items()])
+    store = MonthlyReportStore(spark, fresh())
+    store.refresh(s.where("website_session_id = 1"), o.limit(0))
+    for ids in ([3], [4, 5], [1, 2], [3]):
+        wanted = F.col("website_session_id").isin(ids)
+        store.refresh(s.where(wanted), o.where(wanted))
+    assert rows_of(store.report().collect()) == rows_of(conversion.monthly_order_kpis(s, o).collect())
+
+
+def test_exported_values_read_back_as_they_were(spark, odd_dir):
+    tables, root = read_web_tables(spark, odd_dir), fresh()
+    for name, report in exports.dashboard_reports(tables).items():
+        path = write_report_csv(report, root, name, one_file=name not in exports.GROWING_REPORTS)
+        # Empty fields are NULL; empty strings are quoted, and read as a word of their own here.
+        stored = spark.read.schema(report.schema).option("header", True).option("emptyValue", "(empty)").csv(path)
+        expected = [["(empty)" if v == "" else v for v in row] for row in report.collect()]
+        assert rows_of(map(tuple, stored.collect())) == rows_of(expected)
+
+
 def test_dashboard_export_writes_every_report(spark, small_dir):
     out = os.path.join(fresh(), "dash")
     tables = read_web_tables(spark, small_dir)
