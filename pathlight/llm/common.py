@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from urllib.parse import urlsplit
 
@@ -78,13 +79,26 @@ def ranked(rows: DataFrame, group: str, order: list[str], run_dir: str) -> DataF
             .select(*rows.columns, (F.col("start") + F.col("rank")).alias("rank"), "size"))
 
 
-def open_folder(path: str) -> tuple[pafs.FileSystem, str]:
-    """File system and path of a shared folder given as a plain path or a URI, for tasks that
-    write or read binary files there."""
-    parts = urlsplit(path)
+def open_address(address: str) -> tuple[pafs.FileSystem, str]:
+    """File system and path there of a shared folder or a file in it, for tasks that write or read
+    binary files.  ``address`` is a plain path or a URI as Spark takes it, such as ``s3a://bucket/folder``;
+    files are named by their whole address, so that any machine finds them."""
+    parts = urlsplit(address)
     if parts.scheme in ("", "file"):
         return pafs.LocalFileSystem(), os.path.abspath(parts.path)
-    return pafs.FileSystem.from_uri(path)
+    return pafs.FileSystem.from_uri(store_uri(address))
+
+
+def store_uri(address: str) -> str:
+    """``address`` with the scheme's common name; Hadoop calls the client for S3 ``s3a`` or ``s3n``."""
+    return re.sub("^s3[an]://", "s3://", address)
+
+
+def new_file(folder: str, name: str) -> tuple[str, pa.NativeFile]:
+    """Address and open stream of a new file in ``folder``, which is created if need be."""
+    files, root = open_address(folder)
+    files.create_dir(root, recursive=True)
+    return f"{folder.rstrip('/')}/{name}", files.open_output_stream(f"{root}/{name}", compression=None)
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

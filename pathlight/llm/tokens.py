@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pathlight.llm.common import open_folder, read_table, store
+from pathlight.llm.common import new_file, open_address, read_table, store
 from pathlight.plans.workspace import new_run_dir
 
 END_ID = 1
@@ -157,11 +157,9 @@ def write_token_files(docs: DataFrame, folder: str, model_file: str, end_id: int
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, tokens, docs_written = TaskContext.get().partitionId(), 0, 0
-        files, root = open_folder(folder)
-        path = f"{root}/part-{part:06d}-{uuid.uuid4().hex}.ids.zst"
+        path, stream = new_file(folder, f"part-{part:06d}-{uuid.uuid4().hex}.ids.zst")
         encoder = shared_encoder(model_file)
-        files.create_dir(root, recursive=True)
-        with files.open_output_stream(path, compression=None) as stream:
+        with stream:
             writer = FrameWriter(stream)
             for batch in batches:
                 texts = (t.as_py() or "" for t in batch.column(1))
@@ -180,7 +178,7 @@ def write_token_files(docs: DataFrame, folder: str, model_file: str, end_id: int
 
 
 def read_token_files(files: DataFrame, doc_ids: Iterable[int] | None = None) -> DataFrame:
-    """``(doc_id, start, n_tokens, ids)`` of the documents in ``files``, as returned by
+    """``(doc_id, start, n_tokens, ids, file)`` of the documents in ``files``, as returned by
     ``write_token_files``; ``start`` counts the ids of all documents before it.  With
     ``doc_ids``, a bounded collection, frames of other documents stay unread and ``start`` is
     null."""
@@ -188,7 +186,7 @@ def read_token_files(files: DataFrame, doc_ids: Iterable[int] | None = None) ->
 
 
 def token_checksums(files: DataFrame) -> DataFrame:
-    """``(doc_id, start, n_tokens, ids_crc32)`` of the documents in ``files``: the unsigned
+    """``(doc_id, start, n_tokens, ids_crc32, file)`` of the documents in ``files``: the unsigned
     CRC-32 of each one's packed ids, computed where the file is read."""
     return _read(files, "ids_crc32 long", zlib.crc32, pa.int64(), None)
 
@@ -202,12 +200,11 @@ def _read(files: DataFrame, column: str, of: Callable, kind: pa.DataType,
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, start in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                folder, name = path.rsplit("/", 1)
-                store_of, root = open_folder(folder)
+                files_there, name = open_address(path)
                 rows = []
-                with store_of.open_input_file(f"{root}/{name}") as stream:
+                with files_there.open_input_file(name) as stream:
                     for doc_id, ids in read_frames(stream, wanted and wanted.__contains__):
-                        rows.append((doc_id, None if wanted else start, len(ids) // 4, of(ids)))
+                        rows.append((doc_id, None if wanted else start, len(ids) // 4, of(ids), path))
                         start += len(ids) // 4
                         if len(rows) == 512:
                             yield _batch(rows, column, kind)
@@ -215,14 +212,14 @@ def _read(files: DataFrame, column: str, of: Callable, kind: pa.DataType,
                 yield _batch(rows, column, kind)
 
     return (starts.repartitionByRange(max(1, files.count()), "part")
-            .mapInArrow(read, f"doc_id long, start long, n_tokens long, {column}"))
+            .mapInArrow(read, f"doc_id long, start long, n_tokens long, {column}, file string"))
 
 
 def _batch(rows: list[tuple], column: str, kind: pa.DataType) -> pa.RecordBatch:
-    values = list(zip(*rows)) or [(), (), (), ()]
-    kinds = (pa.int64(), pa.int64(), pa.int64(), kind)
+    values = list(zip(*rows)) or [()] * 5
+    kinds = (pa.int64(), pa.int64(), pa.int64(), kind, pa.string())
     return pa.record_batch([pa.array(v, k) for v, k in zip(values, kinds)],
-                           names=["doc_id", "start", "n_tokens", column.split()[0]])
+                           names=["doc_id", "start", "n_tokens", column.split()[0], "file"])
 
 
 def encode_corpus(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathlight.llm.common import open_folder, read_table, store
+from pathlight.llm.common import new_file, open_address, read_table, store
 from pathlight.plans.workspace import new_run_dir
 
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -106,14 +106,12 @@ def _headers(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def _new_archive(folder: str):
-    files, root = open_folder(folder)
-    files.create_dir(root, recursive=True)
-    path = f"{root}/part-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.warc.gz"
-    return path, files.open_output_stream(path, compression=None)
+    return new_file(folder, f"part-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.warc.gz")
 
 
-def _open_archive(path: str, like: str):
-    return open_folder(like)[0].open_input_stream(path, compression=None)
+def _open_archive(address: str):
+    files, path = open_address(address)
+    return files.open_input_stream(path, compression=None)
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
@@ -169,7 +167,7 @@ def rewrite_archives(headers: DataFrame, folder: str) -> DataFrame:
                 for row in batch.to_pylist():
                     if row["archive"] != source:
                         source, at = row["archive"], 0
-                        records = members(_open_archive(source, folder))
+                        records = members(_open_archive(source))
                     while at <= row["position"]:
                         record, at = next(records), at + 1
                     payload = None if row["record_type"] == "revisit" else parse_record(record)[2]
@@ -181,14 +179,13 @@ def rewrite_archives(headers: DataFrame, folder: str) -> DataFrame:
                  .mapInArrow(write, "archive string"), folder, "archives")
 
 
-def read_archives(archives: DataFrame, folder: str) -> DataFrame:
-    """The header of every record in ``archives(archive)``, read from the files below
-    ``folder``.  A response's digest is computed from its payload and must equal its header's."""
+def read_archives(archives: DataFrame) -> DataFrame:
+    """The header of every record in ``archives(archive)``.  A response's digest is computed from its payload and must equal its header's."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (p for batch in batches for p in batch.column(0).to_pylist()):
             rows = []
-            for position, record in enumerate(members(_open_archive(path, folder))):
+            for position, record in enumerate(members(_open_archive(path))):
                 fields, size, payload = parse_record(record)
                 digest, kind = fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields["WARC-Type"]
                 if kind == "response" and (payload_digest(payload) != digest or len(payload) != size):
@@ -211,7 +208,7 @@ def deduplicated_archive(pages: DataFrame, run_dir: str, min_bytes: int = 0) ->
     """
     headers = write_archives(pages, f"{run_dir}/as-crawled")
     decided = resolve_revisits(headers, min_bytes)
-    return read_archives(rewrite_archives(decided, f"{run_dir}/deduplicated"), run_dir)
+    return read_archives(rewrite_archives(decided, f"{run_dir}/deduplicated"))
 
 
 def run_deduplicated_archive(spark: SparkSession, data_dir: str) -> DataFrame:
