@@ -8,10 +8,12 @@ look for the notice with a bounded number of errors.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +34,11 @@ NOTICES = {
     "under the terms of the gnu lesser general public license": "lgpl",
     "subject to the terms of the mozilla public license": "mpl",
     "licensed under a creative commons attribution": "cc-by",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution noncommercial sharealike": "cc-by-nc-sa",
+    "creative commons attribution noncommercial noderivatives": "cc-by-nc-nd",
     "all rights reserved": "reserved",
 }
 #: How a notice names its licence, where other licences differ by a few characters only.  The first
@@ -40,6 +47,8 @@ NAMED_BY = {
     "licensed under the apache license version 2 0": regex.compile(r"^\D* (?:2 ?0 |2 (?![1-9]))"),
     "released under the mit license": regex.compile(r" mit \S"),
     "subject to the terms of the mozilla public license": regex.compile(" (?:mozilla){e<=2} "),
+    "licensed under a creative commons attribution": regex.compile(r" (?:attribution){e<=2} (?!no|share)"),
+    "creative commons attribution noncommercial": regex.compile(r"commercial (?!no|share)"),
 }
 #: One edit is allowed for so many characters of a notice.
 CHARACTERS_PER_EDIT = 12
@@ -89,9 +98,14 @@ def find_notices(line: str) -> list[tuple[str, int, int, int]]:
                 span = sum(match.fuzzy_counts), match.start() + begin, match.end() + begin
                 if not _names_licence(notice, line, *span[1:]):
                     continue
-                near = [s for s in found.get(notice, ()) if s[1] < span[2] and span[1] < s[2]]
+                # Pieces are found in order, so only the last spans can overlap this one.
+                spans = found.setdefault(notice, [])
+                at = len(spans)
+                while at and spans[at - 1][2] > span[1] - 2 * len(notice):
+                    at -= 1
+                near = [s for s in spans[at:] if s[1] < span[2] and span[1] < s[2]]
                 if not near or span < min(near):
-                    found[notice] = [s for s in found.get(notice, ()) if s not in near] + [span]
+                    spans[at:] = [s for s in spans[at:] if s not in near] + [span]
     return sorted((NOTICES[n], a, b, edits) for n, spans in found.items() for edits, a, b in spans)
 
 
@@ -99,17 +113,20 @@ def scan_text(text: bytes | None) -> tuple:
     """What ``scan_notices`` returns for a text, without its id."""
     words = plain_words(text)
     line = b" " + b" ".join(words) + b" "
-    starts, base = [], set()
+    places, base = [], set()
     for phrase, label in PHRASES.items():
         at = line.find(wanted := f" {phrase} ".encode())
         while at >= 0:
-            starts.append(line.count(b" ", 0, at))
+            places.append(at)
             base.add(label)
             at = line.find(wanted, at + 1)
+    # A word's number is that of the spaces before it, which are listed once.
+    starts = np.searchsorted(np.flatnonzero(np.frombuffer(line, np.uint8) == 32), places).tolist() if places else []
     readable = line.decode("utf-8", "replace")
-    near = [{"label": label, "first_word": readable.count(" ", 1, max(1, a + 1)),
-             "last_word": readable.count(" ", 1, b), "edits": edits, "notice": readable[a:b]}
-            for label, a, b, edits in find_notices(readable)]
+    spans = find_notices(readable)
+    spaces = [i for i, c in enumerate(readable) if c == " "][1:] if spans else []
+    near = [{"label": label, "first_word": bisect_left(spaces, max(1, a + 1)), "last_word": bisect_left(spaces, b),
+             "edits": edits, "notice": readable[a:b]} for label, a, b, edits in spans]
     best = max([float(bool(base)), *(1 - n["edits"] / max(1, len(n["notice"])) for n in near)])
     return (len(words), len(starts), min(starts, default=None), max(starts, default=None),
             ",".join(sorted(base)), ",".join(sorted(base | {n["label"] for n in near})), best, near)
