@@ -18,12 +18,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pathlight.llm.common import held_out, read_table
+from pathlight.llm.common import held_out, read_table, sent_if_small
 
 #: Numbers for character sequences, at most; a prime.  Alphabets with more sequences share them.
 COLUMNS = 262_139
 #: Texts that are fitted: so many a language at most, and so many in all.
 TEXTS_PER_LANGUAGE, FITTED_TEXTS = 400, 4000
+#: Only texts of so many characters at most are fitted, which bounds what is held in memory.  Texts of
+#: any length are scored.
+FITTED_CHARACTERS = 100_000
 LANDMARKS = 240
 RIDGE = 1e-3
 UNDETERMINED = "und"
@@ -33,6 +36,11 @@ SCORED_TOGETHER, CHARACTERS = 128, 1 << 20
 LETTER = re.compile(r"[^\W\d_]")
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether a text has any letter; fractions and superscripts are none."""
+    return any(found[0].isalpha() for found in LETTER.finditer(text or ""))
+
+
 class Sequences:
     """Finds which character sequences a text holds, as sorted numbers."""
 
@@ -108,7 +116,7 @@ def fit(texts: list[str], languages: list[str]) -> Callable[[Column], Column]:
             marks, reader = marks.astype(np.float32), Sequences(alphabet)
         for batch in batches:
             out = pd.DataFrame({"lang": UNDETERMINED, "score": 0.0}, index=batch.index)
-            rows = [i for i, t in enumerate(batch) if model and t is not None and LETTER.search(t)]
+            rows = [i for i, t in enumerate(batch) if model and has_letter(t)]
             for at in range(0, len(rows), SCORED_TOGETHER):
                 part = rows[at:at + SCORED_TOGETHER]
                 values = kernel([reader.of(batch.iat[i]) for i in part], place, marks, sizes) @ weights
@@ -122,11 +130,16 @@ def fit(texts: list[str], languages: list[str]) -> Callable[[Column], Column]:
 def train(docs: DataFrame) -> Callable[[Column], Column]:
     """Fit on a bounded sample of ``docs(doc_id, text, lang)`` outside the held-out fifth, with
     the same number of texts from each language where there are enough."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out(F.col("doc_id")))
-              .select("doc_id", "lang").withColumn("place", F.row_number().over(order))
+    usable = (docs.where(F.col("lang").isNotNull() & (F.length("text") <= FITTED_CHARACTERS) & ~held_out(F.col("doc_id")))
+              .select("doc_id", "lang", F.xxhash64("doc_id").alias("order")))
+    # The smallest hashes are chosen.  Each language sends about four times as many rows as are wanted to
+    # be ranked, however many it has.
+    sizes = usable.groupBy(F.col("lang").alias("of")).agg(F.count("*").alias("texts"))
+    early = (F.col("order") / 2.0 ** 64 + 0.5) * F.col("texts") <= 4 * TEXTS_PER_LANGUAGE
+    chosen = (usable.join(sent_if_small(sizes), (F.col("lang") == F.col("of")) & early)
+              .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("order", "doc_id")))
               .where(F.col("place") <= TEXTS_PER_LANGUAGE)
-              .orderBy("place", "lang").limit(FITTED_TEXTS))
+              .select("doc_id", "lang", "place").orderBy("place", "lang").limit(FITTED_TEXTS))
     # At most FITTED_TEXTS ids, so the documents need not be shuffled.
     sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
               .select("text", "lang", "place").toPandas().sort_values(["place", "lang"]))
