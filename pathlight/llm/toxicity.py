@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from pathlight.llm.common import held_out, read_table, sample_rows, store
 from pathlight.plans.workspace import new_run_dir
 
-# Symbols of the input alphabet; a clause ends at END.
-OTHER, END, STRONG, INSULT, THREAT, TARGET, NEGATION, REPORT = range(8)
+# Symbols of the input alphabet; a sentence ends at END, and a clause also at PAUSE.
+OTHER, END, STRONG, INSULT, THREAT, TARGET, NEGATION, REPORT, PAUSE = range(9)
 # What a transducer adds to an insult or a threat.
 TARGETED, NEGATED, REPORTED = 8, 16, 32
 
@@ -38,7 +38,7 @@ LEXICON = {
     THREAT: "kill hurt destroy strangle stab shoot burn töten umbringen tuer matar",
     TARGET: "you your yours ur they them he she him her vous tu toi du ihr dich euch sie tú "
             "usted ustedes ellos",
-    NEGATION: "not no never nobody isnt arent wasnt dont nicht kein keine nie pas jamais ni nunca",
+    NEGATION: "not no never nobody isnt arent wasnt werent dont doesnt didnt cant couldnt wont wouldnt nicht kein keine nie pas jamais ni nunca",
     REPORT: "said says called calls claimed wrote writes quoted told sagte schrieb dit écrit "
             "dijo escribió",
 }
@@ -48,7 +48,9 @@ KNOWN = {word: symbol for symbol, words in LEXICON.items() for word in words.spl
 NEAR_DIE = frozenset("you your they he she him them to should must would could gonna go and the a".split())
 DIE_REACH = 3
 
-PIECE = re.compile(r"[^\W\d_]+|[.,;:!?\n]")
+#: A word, with the "n't" of English negations, or a mark.
+PIECE = re.compile(r"[^\W\d_]+n['\u2019]t(?![^\W\d_])|[^\W\d_]+|[.,;:!?\n]")
+APOSTROPHES = str.maketrans("", "", "'\u2019")
 STEM_LENGTHS = (4, 5, 6)
 #: Words after a negation that it still covers.
 NEGATION_REACH = 3
@@ -58,7 +60,6 @@ FITTED_ROWS = 20_000
 #: A term is learned if so many toxic documents hold it, and its share among toxic documents
 #: is so many times that among the others.
 TOXIC_DOCS, TIMES_LIKELIER = 6, 20
-LEARNED_TERMS = 20_000
 
 Arcs = dict[tuple[int, int], tuple[int, int]]
 HITS = (STRONG, INSULT, THREAT)
@@ -116,13 +117,13 @@ class Symbols(dict):
     """Looks a lower-cased word's symbol up, remembering words seen before."""
 
     def __init__(self, terms: frozenset[str]):
-        super().__init__(dict.fromkeys(".,;:!?\n", END))
+        super().__init__(dict.fromkeys(".;!?\n", END) | dict.fromkeys(",:", PAUSE))
         self.terms = terms
 
     def __missing__(self, word: str) -> int:
         learned = word in self.terms or any(
             f"{word[:n]}*" in self.terms for n in STEM_LENGTHS if len(word) > n)
-        symbol = STRONG if learned else KNOWN.get(word, OTHER)
+        symbol = STRONG if learned else KNOWN.get(word.translate(APOSTROPHES), OTHER)
         if len(self) < 500_000:
             self[word] = symbol
         return symbol
@@ -138,14 +139,20 @@ def emitted(text: str | None, symbols: Symbols) -> np.ndarray:
         if word == "die" and read[at] == OTHER and not NEAR_DIE.isdisjoint(
                 words[max(0, at - DIE_REACH):at + DIE_REACH + 1]):
             read[at] = THREAT
-    for clause in read.split(bytes([END])):
-        if any(hit in clause for hit in HITS):
+    for sentence in read.split(bytes([END])):
+        if not any(hit in sentence for hit in HITS):
+            continue
+        reported = False
+        for clause in sentence.split(bytes([PAUSE])):
             state = NAMED if TARGET in clause else 0
+            if reported:  # "he said: ..." opens all that follows in the sentence
+                state = GRAMMAR[state, REPORT][0]
             for symbol in clause:
                 state, marks = GRAMMAR[state, symbol]
                 if symbol in HITS:
                     counts[EMITTED.index(symbol | marks)] += 1
                     counts[-1] = len(words)
+            reported = reported or REPORT in clause
     return np.log1p(counts)
 
 
@@ -175,8 +182,8 @@ def learn_terms(sample: DataFrame) -> frozenset[str]:
     found = (sample.select("text", (F.col("toxic") == 1).alias("toxic"))
              .mapInArrow(counted, "term string, toxic long, clean long")
              .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-             .where((F.col("toxic") >= TOXIC_DOCS) & (ratio >= TIMES_LIKELIER))
-             .orderBy(F.desc("toxic"), "term").limit(LEARNED_TERMS))
+             .where((F.col("toxic") >= TOXIC_DOCS) & (ratio >= TIMES_LIKELIER)))
+    # The fitted sample bounds how many there can be.
     return frozenset(row.term for row in found.collect())
 
 

@@ -2,13 +2,14 @@
 
 import os
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from pathlight.llm import (decontamination, embeddings, language, lines, mixing, notices, simhash, tokens, toxicity,
+from pathlight.llm import (common, decontamination, embeddings, language, lines, mixing, notices, simhash, tokens, toxicity,
                            warc)
 from pathlight.plans.workspace import new_run_dir
 from tests.llm import brute_force
@@ -82,6 +83,10 @@ def test_phrases_and_misspelt_notices(docs):
     ("Licensed under the Appache Licence, Verson 2.0", "apache-2.0"),
     ("subject to the terms of the Nokia public license", ""),
     ("subject to the terms of the Mozila public license", "mpl"),
+    ("Licensed under a Creative Commons Attribution 4.0 licence", "cc-by"),
+    ("Licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives licence", "cc-by-nc-nd"),
+    ("Licensed under a Creative Commons Attribution-NonCommercial licence", "cc-by-nc"),
+    ("Licensed under a Creative Comons Attribution-ShareAlike licence", "cc-by-sa"),
 ])
 def test_edits_do_not_turn_one_licence_into_another(text, labels):
     # Made-up notices for the test, some misspelt on purpose.
@@ -89,6 +94,15 @@ def test_edits_do_not_turn_one_licence_into_another(text, labels):
         w.decode() for w in notices.plain_words(text.encode())) + " ")) == labels
 
 
+def test_many_notices_take_seconds():
+    text = b"cc by, released under the MIT license\n" * 50_000
+    began = time.process_time()
+    found = notices.scan_text(text)
+    assert found[1:4] == (50_000, 0, 7 * 49_999) and len(found[-1]) == 50_000
+    assert found[-1][-1]["last_word"] == found[0] - 1
+    assert time.process_time() - began < 30
+
+
 def test_archive(spark, docs):
     pages = docs.selectExpr("doc_id AS page_id", "concat('http://a/', doc_id) AS url", "text AS html")
     read = warc.deduplicated_archive(pages, new_run_dir(spark, "test"))
@@ -167,7 +181,7 @@ def test_languages_of_held_out_texts(spark):
     pick = random.Random(1)
     words = {"xx": ["abra", "cada", "bra", "ara"], "yy": ["ötö", "kötö", "tök", "ök"]}
     rows = [(i, " ".join(pick.choices(words[lang], k=9)), lang) for i in range(200) for lang in [["xx", "yy"][i % 2]]]
-    rows += [(900, None, "xx"), (901, "12 ..", "yy"), (902, "abra cada", None)]
+    rows += [(900, None, "xx"), (901, "12 \u00bd \u00b2..", "yy"), (902, "abra cada", None)]
     found = language.identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     told = {r.doc_id: r for r in found.collect()}
     assert all(told[i].lang_pred == lang for i, text, lang in rows[:200])
@@ -195,6 +209,28 @@ def test_toxic_clauses(spark):
     assert score[2] < score[1] and score[2] > score[4]
 
 
+def test_negation_and_reported_speech_soften_an_insult():
+    # Made-up sentences for the test.
+    plain, *softer = [toxicity.emitted(text, toxicity.Symbols(frozenset())) @ toxicity.PRIOR for text in (
+        "you are an idiot", "you aren't an idiot", "you aren\u2019t an idiot", "he said: you are an idiot",
+        "he said, you are an idiot", "she wrote you are an idiot")]
+    assert all(0 < score < plain for score in softer)
+    after = toxicity.emitted("he said hello. you are an idiot", toxicity.Symbols(frozenset())) @ toxicity.PRIOR
+    assert after == plain
+
+
+def test_files_are_found_by_their_whole_address(spark, docs, tmp_path):
+    folder = f"file://{tmp_path}/shared"
+    files = tokens.write_token_files(docs, f"{folder}/ids", os.path.join(os.environ["TOKENIZER_DIR"], tokens.WORD_MODEL))
+    assert all(r.path.startswith(f"{folder}/ids/part-") for r in files.collect())
+    held = tokens.token_checksums(files)
+    assert held.count() == len(TEXTS) and {r.file for r in held.collect()} <= {r.path for r in files.collect()}
+    pages = docs.selectExpr("doc_id AS page_id", "lines AS url", "text AS html")
+    read = warc.deduplicated_archive(pages, f"{folder}/archive")
+    assert all(r.archive.startswith(f"{folder}/archive/deduplicated/") for r in read.collect())
+    assert common.store_uri("s3a://bucket/ids") == "s3://bucket/ids"
+
+
 def test_threats_name_their_target_before_or_after(spark):
     # Made-up threats for the test, and harmless German sentences full of the article "die".
     german = "Sie sah die Katze. Ihr gefiel die Stadt. Er gab ihr die Hand. Sie will die Blumen. Ihr kennt die Frau."
