@@ -49,7 +49,7 @@ NEAR_DIE = frozenset("you your they he she him them to should must would could g
 DIE_REACH = 3
 
 #: A word, with the "n't" of English negations, or a mark.
-PIECE = re.compile(r"[^\W\d_]+n['\u2019]t(?![^\W\d_])|[^\W\d_]+|[.,;:!?\n]")
+PIECE = re.compile(r"[^\W\d_]+(?:(?<=n)['\u2019]t(?![^\W\d_]))?|[.,;:!?\n]")
 APOSTROPHES = str.maketrans("", "", "'\u2019")
 STEM_LENGTHS = (4, 5, 6)
 #: Words after a negation that it still covers.
