@@ -219,66 +219,6 @@ def run_product_first_order(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- reference SQL (DuckDB) ----------------------------------------------------------------
 # Written with distinct counts over the raw join, independently of the per-session rewrite.
 
-PAID_SEARCH_CONVERSION_SQL = """
-WITH j AS (
-    SELECT s.website_session_id, s.created_at, s.device_type, s.utm_source, o.order_id
-    FROM website_sessions s LEFT JOIN web_orders o ON o.website_session_id = s.website_session_id
-    WHERE s.utm_source IN ('gsearch', 'bsearch')
-), m AS (
-    SELECT year(created_at) AS yr, month(created_at) AS mo, device_type,
-        COUNT(DISTINCT CASE WHEN utm_source = 'gsearch' THEN website_session_id END) AS gs,
-        COUNT(DISTINCT CASE WHEN utm_source = 'gsearch' THEN order_id END) AS go,
-        COUNT(DISTINCT CASE WHEN utm_source = 'bsearch' THEN website_session_id END) AS bs,
-        COUNT(DISTINCT CASE WHEN utm_source = 'bsearch' THEN order_id END) AS bo
-    FROM j GROUP BY 1, 2, 3
-)
-SELECT CAST(yr AS INT) AS yr, CAST(mo AS INT) AS mo, device_type,
-    gs AS gsearch_sessions, go AS gsearch_orders,
-    CAST((2 * go * 1000 + gs) // NULLIF(2 * gs, 0) AS DOUBLE) / 10 AS gsearch_cvr,
-    bs AS bsearch_sessions, bo AS bsearch_orders,
-    CAST((2 * bo * 1000 + bs) // NULLIF(2 * bs, 0) AS DOUBLE) / 10 AS bsearch_cvr,
-    CAST((2 * bs * 1000 + gs) // NULLIF(2 * gs, 0) AS DOUBLE) / 10 AS bsearch_pct_of_gsearch
-FROM m ORDER BY device_type NULLS FIRST, yr, mo
-"""
-
-MONTHLY_ORDER_KPIS_SQL = """
-WITH o AS (SELECT DISTINCT * FROM web_orders),
-j AS (
-    SELECT s.website_session_id, s.created_at, o.order_id, o.price_usd, o.primary_product_id
-    FROM website_sessions s LEFT JOIN o ON o.website_session_id = s.website_session_id
-), m AS (
-    SELECT year(created_at) AS yr, month(created_at) AS mo,
-        COUNT(DISTINCT website_session_id) AS n,
-        COUNT(DISTINCT order_id) AS orders,
-        CAST(SUM(price_usd) * 100 AS BIGINT) AS cents,
-        COUNT(DISTINCT CASE WHEN primary_product_id = 1 THEN order_id END) AS p1,
-        COUNT(DISTINCT CASE WHEN primary_product_id = 2 THEN order_id END) AS p2,
-        COUNT(DISTINCT CASE WHEN primary_product_id = 3 THEN order_id END) AS p3,
-        COUNT(DISTINCT CASE WHEN primary_product_id = 4 THEN order_id END) AS p4
-    FROM j GROUP BY 1, 2
-)
-SELECT CAST(yr AS INT) AS yr, CAST(mo AS INT) AS mo, orders,
-    CAST((2 * orders * 1000 + n) // NULLIF(2 * n, 0) AS DOUBLE) / 10 AS conv_rt,
-    CAST((2 * cents + n) // NULLIF(2 * n, 0) AS DOUBLE) / 100 AS revenue_per_session,
-    p1 AS product1_orders, p2 AS product2_orders, p3 AS product3_orders, p4 AS product4_orders
-FROM m ORDER BY yr, mo
-"""
-
-PRODUCT_REVENUE_MARGIN_SQL = """
-WITH o AS (SELECT DISTINCT * FROM web_orders WHERE primary_product_id IS NOT NULL),
-j AS (SELECT s.created_at, o.* FROM o JOIN website_sessions s USING (website_session_id))
-SELECT CAST(year(created_at) AS INT) AS yr, CAST(month(created_at) AS INT) AS mo,
-    CAST(SUM(CASE WHEN primary_product_id = 1 THEN price_usd END) AS DECIMAL(38,2)) AS product1_revenue,
-    CAST(SUM(CASE WHEN primary_product_id = 1 THEN price_usd - cogs_usd END) AS DECIMAL(38,2)) AS product1_margin,
-    CAST(SUM(CASE WHEN primary_product_id = 2 THEN price_usd END) AS DECIMAL(38,2)) AS product2_revenue,
-    CAST(SUM(CASE WHEN primary_product_id = 2 THEN price_usd - cogs_usd END) AS DECIMAL(38,2)) AS product2_margin,
-    CAST(SUM(CASE WHEN primary_product_id = 3 THEN price_usd END) AS DECIMAL(38,2)) AS product3_revenue,
-    CAST(SUM(CASE WHEN primary_product_id = 3 THEN price_usd - cogs_usd END) AS DECIMAL(38,2)) AS product3_margin,
-    CAST(SUM(CASE WHEN primary_product_id = 4 THEN price_usd END) AS DECIMAL(38,2)) AS product4_revenue,
-    CAST(SUM(CASE WHEN primary_product_id = 4 THEN price_usd - cogs_usd END) AS DECIMAL(38,2)) AS product4_margin
-FROM j GROUP BY 1, 2 ORDER BY 1, 2
-"""
-
 SESSION_ORDER_TOTALS_SQL = """
 WITH o AS (SELECT DISTINCT * FROM web_orders)
 SELECT o.website_session_id, COUNT(DISTINCT order_id) AS orders,
