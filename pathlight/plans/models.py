@@ -3,8 +3,9 @@
 * :func:`robot_session_detection` scores each session on volume, page mix and timing with
   thresholds derived from the traffic itself (a high quantile of pages per session), so
   reports can exclude automated sessions.  All statistics are map-side combined aggregates.
-* :func:`session_conversion_model` fits a distributed logistic regression (Spark ML) on
-  session features and reports its quality on held-out sessions.
+* :func:`session_conversion_model` learns with a distributed logistic regression (Spark ML)
+  how likely each session was to order; :func:`conversion_quality` compares that with what
+  the sessions did.
 * :func:`session_volume_forecast` forecasts daily sessions per channel with a seasonal
   model: the mean of the same weekday over recent weeks, scaled by the recent trend, and
   back-tests it on the last weeks of history.
@@ -12,16 +13,17 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pathlight.functions.classify import channel
 from pathlight.operators.orders import session_orders
+from pathlight.plans.workspace import new_run_dir
 from pathlight.sources.tables import read_web_tables
 
 SESSION_ID = "website_session_id"
@@ -62,7 +64,7 @@ def robot_session_detection(sessions: DataFrame, pageviews: DataFrame,
               .withColumn("span_hours", F.round(hours, 3)))
     rules = {
         "volume": (F.col("pageviews") > F.col("cut")) & (F.col("pageviews") > min_volume),
-        "duration": F.coalesce(F.col("span_hours") > max_hours, F.lit(False)),
+        "duration": F.coalesce(hours > max_hours, F.lit(False)),
         "robot_pages": F.col("robot_page_views") > 0,
     }
     flags = F.array_compact(F.array(*[F.when(c, F.lit(name)) for name, c in rules.items()]))
@@ -107,7 +109,7 @@ def session_features(sessions: DataFrame, pageviews: DataFrame,
         _level("utm_campaign").alias("campaign"),
         _level("device_type").alias("device"),
         channel().alias("channel"),
-        F.hour(ts).cast("double").alias("hour"),
+        F.hour(ts).cast("string").alias("hour"),
         F.weekday(ts).cast("string").alias("weekday"))
     joined = (base.join(first.select(SESSION_ID, "landing_page"), SESSION_ID, "left")
               .join(second, SESSION_ID, "left").join(bought, SESSION_ID, "left"))
@@ -119,49 +121,62 @@ def session_features(sessions: DataFrame, pageviews: DataFrame,
     ).drop("landing_page", "second_page", "orders")
 
 
-CATEGORICAL = ("source", "campaign", "device", "channel", "weekday", "landing", "second")
+FEATURES = ("source", "campaign", "device", "channel", "weekday", "hour", "landing", "second")
 
 
-def session_conversion_model(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame,
-                             test_fraction: float = 0.2, seed: int = 7) -> DataFrame:
-    """Fit a logistic regression of ``converted`` on session features and evaluate it on a
-    held-out split (by a hash of the session id, so the split is stable across runs).
+def fit_conversion_model(features: DataFrame, columns: int = 1 << 16) -> PipelineModel:
+    """Logistic regression of ``converted`` on the :data:`FEATURES` of given sessions, of which
+    there must be one at least.
+
+    Values are hashed into ``columns`` numbered columns, so neither a list of all urls nor of all
+    campaigns is ever gathered, and the model knows what to do with a value it has never seen.
+    """
+    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=columns)
+    regression = LogisticRegression(labelCol="converted", maxIter=50, regParam=0.001)
+    return Pipeline(stages=[hasher, regression]).fit(features)
 
-    Returns one row per split: sessions, conversion rate, mean predicted probability,
-    area under the ROC curve and log loss.
+
+def session_conversion_model(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame,
+                             run_dir: str, test_fraction: float = 0.2, seed: int = 7) -> DataFrame:
+    """``(website_session_id, held_out, converted, probability)``: how likely each session was to
+    place an order, and whether it did.
+
+    The model learns from all sessions but those ``held_out``, a ``test_fraction`` chosen by a hash
+    of the session id, the same in every run.  Features and model are stored in ``run_dir``, a fresh
+    folder, as ``features`` and ``model``; ``PipelineModel.load`` reads the model back to score
+    the :func:`session_features` of later sessions.
     """
-    data = session_features(sessions, pageviews, orders)
-    held_out = (F.abs(F.xxhash64(SESSION_ID, F.lit(seed))) % 1000) < int(test_fraction * 1000)
-    data = data.withColumn("split", F.when(held_out, "test").otherwise("train"))
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep")
-                for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
-                            outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + ["hour"],
-                                outputCol="features")
-    lr = LogisticRegression(labelCol="converted", featuresCol="features", maxIter=50,
-                            regParam=0.001)
-    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(
-        data.where(F.col("split") == "train"))
-    scored = model.transform(data).withColumn("p", vector_to_array("probability")[1])
-    evaluator = BinaryClassificationEvaluator(labelCol="converted",
-                                              rawPredictionCol="rawPrediction")
-    auc = {s: evaluator.evaluate(scored.where(F.col("split") == s)) for s in ("train", "test")}
-    eps = 1e-15
-    p = F.least(F.greatest(F.col("p"), F.lit(eps)), F.lit(1 - eps))
-    loss = -(F.col("converted") * F.log(p) + (1 - F.col("converted")) * F.log(1 - p))
-    summary = scored.groupBy("split").agg(
+    chosen = F.pmod(F.xxhash64(SESSION_ID, F.lit(seed)), F.lit(1000)) < int(test_fraction * 1000)
+    path = f"{run_dir}/features"
+    session_features(sessions, pageviews, orders).withColumn("held_out", chosen).write.parquet(path)
+    features = sessions.sparkSession.read.parquet(path)
+    model = fit_conversion_model(features.where(~F.col("held_out")))
+    model.save(f"{run_dir}/model")
+    return model.transform(features).select(
+        SESSION_ID, "held_out", F.col("converted").cast("boolean").alias("converted"),
+        vector_to_array("probability")[1].alias("probability"))
+
+
+def conversion_quality(scored: DataFrame) -> DataFrame:
+    """How well probabilities fit, for the sessions learned from and those held out: mean
+    probability beside the share that ordered, log loss, and the area under the ROC curve (the
+    chance that a session with an order has the higher probability)."""
+    ordered = F.col("converted").cast("double")
+    p = F.least(F.greatest("probability", F.lit(1e-15)), F.lit(1 - 1e-15))
+    evaluator = BinaryClassificationEvaluator(labelCol="ordered", rawPredictionCol="probability")
+    labelled = scored.withColumn("ordered", ordered)
+    held_out, learned = (evaluator.evaluate(labelled.where(F.col("held_out") == part)) for part in (True, False))
+    return scored.groupBy("held_out").agg(
         F.count(F.lit(1)).alias("sessions"),
-        F.avg("converted").alias("conversion_rate"),
-        F.avg("p").alias("mean_predicted"),
-        F.avg(loss).alias("log_loss"))
-    auc_col = F.when(F.col("split") == "train", F.lit(auc["train"])).otherwise(F.lit(auc["test"]))
-    return summary.withColumn("auc", auc_col)
+        F.avg(ordered).alias("conversion_rate"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg(-F.log(F.when(F.col("converted"), p).otherwise(1 - p))).alias("log_loss"),
+    ).withColumn("auc", F.when(F.col("held_out"), held_out).otherwise(learned))
 
 
 def run_session_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_web_tables(spark, data_dir)
-    return session_conversion_model(t.sessions, t.pageviews, t.orders)
+    return session_conversion_model(t.sessions, t.pageviews, t.orders, new_run_dir(spark, "conversion-model"))
 
 
 # --- volume forecast -----------------------------------------------------------------------
