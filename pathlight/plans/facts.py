@@ -13,6 +13,10 @@ replayed:
 3. exactly those date partitions of the fact table are recomputed from the stores and
    overwritten (dynamic partition overwrite), so replaying a batch rewrites the same rows.
 
+Sessions are stored by day, pageviews and orders by ranges of their session's id, and a merge
+reads only the days and ranges it needs.  Only to learn the dates of sessions are the ids and
+dates of all of them read.
+
 Per-session aggregates use only map-side combinable functions, so the robot session that
 holds a tenth of all pageviews never lands in one task.
 """
@@ -28,7 +32,7 @@ from pathlight.functions.classify import channel, traffic_class
 from pathlight.operators.orders import session_orders
 from pathlight.operators.pages import session_page_counts
 from pathlight.plans.workspace import new_run_dir
-from pathlight.sources.ingest import in_partitions, merge_new_rows, read_stored
+from pathlight.sources.ingest import ID_RANGE, id_range, in_partitions, merge_new_rows, read_stored
 from pathlight.sources.tables import read_web_tables
 
 SESSION_ID = "website_session_id"
@@ -98,9 +102,9 @@ class SessionSummaryStore:
         spark = self.spark
         stored_sessions = merge_new_rows(spark, self.sessions_path, sessions, SESSION_ID,
                                          (DATE_PART, F.to_date("created_at")))
-        stored_pageviews = merge_new_rows(spark, self.pageviews_path, pageviews,
-                                          "website_pageview_id")
-        stored_orders = merge_new_rows(spark, self.orders_path, orders, "order_id")
+        part = (ID_RANGE, id_range(SESSION_ID))
+        stored_pageviews = merge_new_rows(spark, self.pageviews_path, pageviews, "website_pageview_id", part)
+        stored_orders = merge_new_rows(spark, self.orders_path, orders, "order_id", part)
 
         named = (sessions.select(SESSION_ID)
                  .unionByName(pageviews.select(SESSION_ID))
@@ -109,11 +113,10 @@ class SessionSummaryStore:
                  .join(named, SESSION_ID, "left_semi").select(DATE_PART))
 
         cohort = in_partitions(stored_sessions, DATE_PART, dates)
-        ids = cohort.select(SESSION_ID)
-        summary = session_summary(
-            cohort.drop(DATE_PART),
-            stored_pageviews.join(ids, SESSION_ID, "left_semi"),
-            stored_orders.join(ids, SESSION_ID, "left_semi"))
+        ids = cohort.select(SESSION_ID, id_range(SESSION_ID).alias(ID_RANGE))
+        pages, buys = (in_partitions(stored, ID_RANGE, ids).join(ids, SESSION_ID, "left_semi").drop(ID_RANGE)
+                       for stored in (stored_pageviews, stored_orders))
+        summary = session_summary(cohort.drop(DATE_PART), pages, buys)
         (summary.withColumn(DATE_PART, F.to_date("created_at"))
          .hint("rebalance", DATE_PART)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

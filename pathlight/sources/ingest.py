@@ -16,7 +16,7 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -113,6 +113,16 @@ def clean_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
         os.path.join(out_dir, name, f"status={KEPT}"))
 
 
+#: Partition column of tables that are stored by ranges of an id.
+ID_RANGE = "id_range"
+
+
+def id_range(key: str) -> Column:
+    """The range of about a million values that an id is in.  Shops number their rows as they come,
+    so new rows and those they belong to are in few ranges."""
+    return F.shiftright(F.col(key), 20)
+
+
 def in_partitions(stored: DataFrame, name: str, rows: DataFrame) -> DataFrame:
     """The partitions of ``stored``, a table partitioned by ``name``, whose value occurs in
     ``rows``; Spark lists and reads no others.

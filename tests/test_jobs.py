@@ -13,7 +13,7 @@ from pathlight.sources.ingest import clean_table, in_partitions, load_web_tables
 from pathlight.sources.tables import PAGEVIEWS, SESSIONS, read_web_tables
 from pathlight.streaming import jobs
 from tests.helpers import rows_of
-from tests.test_semantics import orders_df, sessions_df, ts
+from tests.test_semantics import orders_df, pageviews_df, sessions_df, ts
 
 
 def fresh():
@@ -77,6 +77,22 @@ def test_upsert_equals_full_build(spark, odd_dir):
     assert rows_of(store.table().collect()) == rows_of(full.collect())
 
 
+def test_late_rows_reach_sessions_far_apart(spark):
+    # Made-up ids in different ranges, so that a merge leaves some of the stored rows unread.
+    first, second, third = 7, 5 << 20, 9 << 20
+    s = sessions_df(spark, [(i, ts(f"2014-01-0{n} 12:00:00"), None, None, None, None)
+                            for n, i in enumerate((first, second, third), 1)])
+    pv = pageviews_df(spark, [(1, None, first, "/home"), (2, None, second, "/home"), (3, None, second, "/cart"),
+                              (4, None, third, None), (5, None, 2 << 20, "/home")])
+    o = orders_df(spark, [(1, second, 1, Decimal("9.99"), None), (2, third, None, None, None)])
+    store = facts.SessionSummaryStore(spark, fresh())
+    key = F.col("website_session_id")
+    store.merge(s.where(key < third), pv.where("website_pageview_id < 3"), o.where(key == third))
+    store.merge(s.where(key == third), pv.where("website_pageview_id <> 3"), o.limit(0))
+    store.merge(s.limit(0), pv.where("website_pageview_id = 3"), o)
+    assert rows_of(store.table().collect()) == rows_of(facts.session_summary(s, pv, o).collect())
+
+
 def test_refresh_equals_full_report(spark, odd_dir):
     t = read_web_tables(spark, odd_dir)
     day = F.to_date("created_at")
