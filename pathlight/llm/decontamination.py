@@ -72,25 +72,34 @@ def fingerprints(texts: DataFrame, window: int) -> DataFrame:
             .where("fingerprint is not null"))
 
 
-def item_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """``(item_id, length, passage)``: the windows of each item's text as space-joined words."""
+def benchmark_passages(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """``(length, passage, items_key, item_ids)``: the different windows of all items' texts as
+    space-joined words, and the items that hold each, as sorted strings.
+
+    ``items_key`` stands for the list where texts are concerned, so that an instruction that
+    thousands of items begin with costs a text no more than any other passage.
+    """
     items = benchmark.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
     length = F.least(F.size("words"), F.lit(window))
-    return (items.select("item_id", "words", length.alias("length"), F.explode(
-                F.sequence(F.lit(1), F.size("words") - length + 1)).alias("at"))
-            .select("item_id", "length", F.array_join(F.slice("words", F.col("at"), F.col("length")), " ")
-                    .alias("passage")).distinct())
+    passages = (items.select("item_id", "words", length.alias("length"), F.explode(
+                    F.sequence(F.lit(1), F.size("words") - length + 1)).alias("at"))
+                .groupBy("length", F.array_join(F.slice("words", F.col("at"), F.col("length")), " ").alias("passage"))
+                .agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids")))
+    return passages.select("length", "passage", list_key("item_ids").alias("items_key"), "item_ids")
+
 
+def list_key(strings: str) -> Column:
+    """A short key that equal lists of strings share."""
+    return F.md5(F.to_json(strings).cast("binary"))
 
-def leaked_texts(docs: DataFrame, benchmark: DataFrame, run_dir: str,
-                 window: int = WINDOW_WORDS) -> DataFrame:
-    """``(text_key, n_hit, item_ids)`` for each different text of ``docs(doc_id, text)`` that holds
-    a window of ``benchmark(item_id, text)``.
 
-    ``n_hit`` counts the words inside any such passage and ``item_ids`` lists the items, as
-    sorted strings.  Items without an id count for ``n_hit`` only.
+def leaked_texts(docs: DataFrame, passages: DataFrame, run_dir: str) -> DataFrame:
+    """``(text_key, n_hit, items_keys)`` for each different text of ``docs(doc_id, text)`` that holds
+    one of the stored :func:`benchmark_passages`.
+
+    ``n_hit`` counts the words inside any such passage and ``items_keys`` are those of the
+    passages, sorted.
     """
-    passages = store(item_windows(benchmark, window), run_dir, "passages")
     texts = docs.select(text_key(F.col("text")).alias("text_key"), words_of(F.col("text")).alias("words"))
     hits = None
     for length in sorted(row.length for row in passages.select("length").distinct().collect()):
@@ -106,40 +115,62 @@ def leaked_texts(docs: DataFrame, benchmark: DataFrame, run_dir: str,
                      .select("text_key", "start", F.lit(length).alias("length"), around.alias("around")))
             hits = found if hits is None else hits.union(found)
     if hits is None:
-        return docs.sparkSession.createDataFrame([], "text_key string, n_hit long, item_ids array<string>")
+        return docs.sparkSession.createDataFrame([], "text_key string, n_hit long, items_keys array<string>")
 
     compared = (hits.withColumn("shift", F.explode(F.sequence(F.lit(0), F.size("around") - F.col("length"))))
                 .select("text_key", "length", (F.col("start") + F.col("shift")).alias("start"),
                         F.array_join(F.slice("around", F.col("shift") + 1, F.col("length")), " ").alias("passage")))
-    leaks = compared.join(passages, ["length", "passage"]).groupBy("text_key").agg(
+    leaks = compared.join(passages.select("length", "passage", "items_key"), ["length", "passage"]).groupBy("text_key").agg(
         F.array_sort(F.collect_set(F.struct("start", (F.col("start") + F.col("length")).alias("end")))).alias("spans"),
-        F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
+        F.array_sort(F.collect_set("items_key")).alias("items_keys"))
     covered = F.aggregate(
         "spans", F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
         lambda done, s: F.struct(
             (done["n"] + F.greatest(s["end"] - F.greatest(s["start"], done["end"]), F.lit(0))).alias("n"),
             F.greatest(s["end"], done["end"]).alias("end")),
         lambda done: done["n"].cast("long"))
-    return store(leaks.select("text_key", covered.alias("n_hit"), "item_ids"), run_dir, "leaks")
+    return store(leaks.select("text_key", covered.alias("n_hit"), "items_keys"), run_dir, "leaks")
+
+
+def item_lists(leaks: DataFrame, passages: DataFrame) -> DataFrame:
+    """``(items_keys, n_items, item_ids, items_sha256)`` for the different ``items_keys`` of ``leaks``:
+    the items of all those passages, as sorted strings, and the SHA-256 of the comma-joined list.
+
+    Texts that leak the same passages share a row, however many they are.
+    """
+    ids = passages.select("items_key", "item_ids").dropDuplicates(["items_key"])
+    merged = (leaks.select("items_keys").distinct().select("items_keys", F.explode("items_keys").alias("items_key"))
+              .join(ids, "items_key").groupBy("items_keys")
+              .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids")))
+    return merged.select("items_keys", F.size("item_ids").cast("long").alias("n_items"), "item_ids",
+                         F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, run_dir: str) -> DataFrame:
-    """``(doc_id, n_words, n_hit, n_items, item_ids, contaminated)`` for every row of
-    ``docs(doc_id, text)``.  Null and empty texts have no words and are never contaminated, nor
-    is anything if the benchmark is empty."""
-    leaks = leaked_texts(docs, benchmark, run_dir)
+    """``(doc_id, n_words, n_hit, n_items, item_ids, items_sha256, contaminated)`` for every row of
+    ``docs(doc_id, text)``, repeated ones included.
+
+    ``item_ids`` are the items that a document shares passages with; items without an id count for
+    ``n_hit`` only.  Null and empty texts have no words and are never contaminated, nor is
+    anything if the benchmark is empty.
+    """
+    passages = store(benchmark_passages(benchmark), run_dir, "passages")
+    leaks = leaked_texts(docs, passages, run_dir)
+    lists = store(item_lists(leaks, passages), run_dir, "item-lists")
     return (docs.select("doc_id", text_key(F.col("text")).alias("text_key"),
                         F.coalesce(F.regexp_count("text", F.lit(CASED_WORD)), F.lit(0)).cast("long").alias("n_words"))
-            .join(leaks, "text_key", "left")
+            .join(leaks, "text_key", "left").join(lists, "items_keys", "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
-                    F.coalesce(F.size("item_ids"), F.lit(0)).cast("long").alias("n_items"),
+                    F.coalesce("n_items", F.lit(0)).alias("n_items"),
                     F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
+                    F.coalesce("items_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("items_sha256"),
                     F.col("n_hit").isNotNull().alias("contaminated")))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, run_dir: str) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark passage."""
-    leaks = sent_if_small(leaked_texts(docs, benchmark, run_dir).select("text_key"))
+    passages = store(benchmark_passages(benchmark), run_dir, "passages")
+    leaks = sent_if_small(leaked_texts(docs, passages, run_dir).select("text_key"))
     return docs.join(leaks, text_key(docs["text"]) == leaks["text_key"], "left_anti")
 
 
@@ -147,6 +178,4 @@ def run_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look for the passages of ``benchmark`` in ``documents``."""
     found = find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"),
                        new_run_dir(spark, "benchmark-leaks"))
-    return found.select("doc_id", "n_words", "n_hit", "n_items",
-                        F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
-                        "contaminated")
+    return found.select("doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated")

@@ -52,8 +52,8 @@ def test_benchmark_leaks(spark, docs):
     found = decontamination.find_leaks(docs, benchmark, new_run_dir(spark, "test"))
     expected = {r[0]: r for r in brute_force.leaks(PAIRS, items)}
     got = {r.doc_id: r for r in found.collect()}
-    assert {i: (r.n_words, r.n_hit, r.n_items, r.contaminated) for i, r in got.items()} == {
-        i: (*r[1:4], r[5]) for i, r in expected.items()}
+    assert {i: (r.n_words, r.n_hit, r.n_items, r.items_sha256, r.contaminated) for i, r in got.items()} == {
+        i: tuple(r[1:]) for i, r in expected.items()}
     assert got[6].item_ids == ["1", "2"]
     clean = decontamination.without_leaks(docs, benchmark, new_run_dir(spark, "test"))
     assert clean.columns == docs.columns
