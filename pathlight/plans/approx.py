@@ -1,7 +1,7 @@
 """Approximate dashboard statistics over all pageviews, with bounded error and bounded state.
 
-* Distinct sessions per page and month use HyperLogLog++ sketches (``approx_count_distinct``)
-  merged map-side: a few kilobytes per group whatever the traffic.
+* Distinct sessions per page and month use HyperLogLog sketches merged map-side: a few bytes for
+  the many pages with few sessions, and at most 16 KB whatever the traffic.
 * Pages-per-session quantiles use Spark's mergeable quantile summaries
   (``percentile_approx``), whose rank error is at most ``n / accuracy``.
 * The monthly top pages are counted per (month, url) -- partial counts combine map-side --
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pathlight.functions.calendar import month_parts
 from pathlight.operators.pages import session_page_counts
+from pathlight.plans.rollup import SKETCH_BITS
 from pathlight.sources.tables import read_web_tables
 
 SESSION_ID = "website_session_id"
@@ -23,15 +24,15 @@ PV_ID = "website_pageview_id"
 URL = "pageview_url"
 
 
-def approx_distinct_sessions_monthly(pageviews: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_sessions_monthly(pageviews: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """Estimated distinct sessions per (month of the pageview, url) for timed pageviews.
 
-    With ``rsd=0.01`` the sketch's standard error is 1%; small counts fall in the sketch's
-    linear-counting range and come out nearly exact.  Repeated rows cannot change a sketch.
+    A sketch has ``2 ** bits`` counters, by default for a standard error of 0.8%; counts of a few
+    dozen come out nearly exact.  Repeated rows cannot change a sketch.
     """
     timed = pageviews.where(F.col("created_at").isNotNull())
     return (timed.groupBy(*month_parts("created_at"), URL)
-            .agg(F.approx_count_distinct(SESSION_ID, rsd).cast("long").alias("sessions_est")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(SESSION_ID, bits)).alias("sessions_est")))
 
 
 def approx_pages_per_session_quantiles(sessions: DataFrame, pageviews: DataFrame,

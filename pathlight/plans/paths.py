@@ -63,7 +63,7 @@ def pageview_id_time_disagreement(pageviews: DataFrame) -> DataFrame:
 def sessions_without_pageviews(sessions: DataFrame, pageviews: DataFrame) -> DataFrame:
     """Sessions that no pageview row names (a left anti join)."""
     return sessions.select(SESSION_ID, "created_at", "utm_source", "device_type").join(
-        pageviews.select(SESSION_ID), SESSION_ID, "left_anti")
+        pageviews.select(SESSION_ID).distinct(), SESSION_ID, "left_anti")
 
 
 def pages_per_session_histogram(sessions: DataFrame, pageviews: DataFrame) -> DataFrame:

@@ -123,6 +123,21 @@ def test_funnel_is_unordered_and_segments_by_entry_page(spark):
     assert rates["custom lender"]["products_click_rate"] is None
 
 
+def test_strict_funnel_follows_ids_however_far_apart(spark):
+    s = sessions_df(spark, [(i, ts("2012-07-01 10:00:00"), "gsearch", "nonbrand", None, "desktop") for i in (1, 2, 3)])
+    products, fuzzy, cart = "/products", "/the-original-mr-fuzzy", "/cart"
+    far = 1 << 20
+    pv = pageviews_df(spark, [
+        # in order, within a span of ids and across spans, with an early cart that doesn't count
+        (1, None, 1, cart), (2, None, 1, products), (3, None, 1, fuzzy), (far, None, 1, fuzzy), (5 * far, None, 1, cart),
+        # the product page comes first only by a later id
+        (10, None, 2, fuzzy), (far + 1, None, 2, products),
+        # the last id of a span, and the first of the next
+        (65535, None, 3, products), (65536, None, 3, fuzzy), (65534, None, 3, cart)])
+    (row,) = funnel.ordered_funnel_counts(s, pv).collect()
+    assert [row[f"reached_{k}"] for k in range(1, 7)] == [3, 2, 1, 0, 0, 0]
+
+
 def test_orders_follow_their_session_month_and_count_each_id_once(spark):
     s = sessions_df(spark, [
         (1, ts("2012-03-31 23:59:59"), "gsearch", "nonbrand", None, "desktop"),
@@ -173,4 +188,4 @@ def test_report_plans_stay_on_the_jvm(spark, small_dir):
             assert banned not in plan
     scan = landing.run_bounce_rate_test(spark, small_dir)._jdf.queryExecution() \
         .executedPlan().toString()
-    assert "GreaterThanOrEqual(created_at" in scan or "PushedFilters" in scan
+    assert "GreaterThanOrEqual(created_at,2012-06-19T00:00)" in scan
