@@ -1,16 +1,17 @@
 """Structured Streaming versions of the session, hourly, funnel and revenue aggregates.
 
 Every job takes a streaming DataFrame (pageviews, sessions or orders arriving in any order),
-keeps its aggregate as Spark streaming state, and writes each micro-batch's changed rows to
-a :class:`~pathlight.streaming.sink.ChangeTable` through ``foreachBatch``; progress lives in
-the checkpoint folder, so a stopped job resumes where it left off and a replayed batch
-overwrites its own output.
+keeps its aggregate as Spark streaming state (the session summary: as stored pageviews), and
+writes each micro-batch's changed rows to a :class:`~pathlight.streaming.sink.ChangeTable`
+through ``foreachBatch``; progress lives in the checkpoint folder, so a stopped job resumes
+where it left off and a replayed batch overwrites its own output.
 
 * Late rows are never dropped by the update-mode jobs: their state has no watermark, so a
   row arriving long after later ones still updates its key.  The state grows with the
   number of keys (sessions, hours, months); use the RocksDB state store for large runs.
-* Repeated deliveries: a pageview id or order id is remembered once seen
-  (``dropDuplicates`` on the id), so copies arriving far apart still count once.  The
+* Repeated deliveries: a session or order id is remembered once seen (``dropDuplicates`` on
+  the id), so copies arriving far apart still count once.  Pageviews are too many for that:
+  the session summary keeps them in a :class:`~pathlight.streaming.views.ViewLog`.  The
   funnel flags are a ``max`` of 0/1 values, which repeats cannot change, so that job keeps
   no id state.
 * :func:`start_hourly_sessions_watermark` is the bounded-state variant: each hour closes
@@ -20,18 +21,22 @@ overwrites its own output.
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pathlight.functions.calendar import weekday
 from pathlight.operators.orders import MONEY_SUM, margin_expr
-from pathlight.operators.periods import ts_literal
+from pathlight.operators.pages import session_page_counts
+from pathlight.operators.periods import known_sessions, ts_literal
 from pathlight.plans.funnel import FUNNEL_PAGES, funnel_cohort, step_counts
-from pathlight.streaming.sink import ChangeTable
+from pathlight.streaming.sink import BATCH, ChangeTable
+from pathlight.streaming.views import ViewLog
 
 SESSION_ID = "website_session_id"
-PV_ID = "website_pageview_id"
 URL = "pageview_url"
 
 SESSION_SUMMARY_COLUMNS = ("website_session_id", "pageviews", "first_pageview_id",
@@ -41,12 +46,12 @@ REVENUE_COLUMNS = ("yr", "mo", "orders", "revenue", "margin")
 FLAG_COLUMNS = (SESSION_ID, *[p.made_it for p in FUNNEL_PAGES])
 
 
-def _start(changes: DataFrame, table: ChangeTable, checkpoint: str, name: str,
-           trigger: dict | None) -> StreamingQuery:
+def _start(changes: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str,
+           name: str, trigger: dict | None) -> StreamingQuery:
     writer = (changes.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .queryName(name)
-              .foreachBatch(table.write_batch))
+              .foreachBatch(write_batch))
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
@@ -54,24 +59,20 @@ def _start(changes: DataFrame, table: ChangeTable, checkpoint: str, name: str,
 
 # --- per-session summary -------------------------------------------------------------------
 
-def session_summary_changes(pageview_stream: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Streaming aggregate: page count, lowest id and its url per known session."""
-    known = sessions.select(SESSION_ID)
-    views = (pageview_stream.select(PV_ID, SESSION_ID, URL)
-             .dropDuplicates([PV_ID])
-             .join(known, SESSION_ID, "left_semi"))
-    return (views.groupBy(SESSION_ID)
-            .agg(F.count(F.lit(1)).alias("pageviews"),
-                 F.min(PV_ID).alias("first_pageview_id"),
-                 F.min_by(URL, F.col(PV_ID)).alias("landing_page"))
-            .withColumn("bounced", F.col("pageviews") == 1))
-
-
 def start_session_summary(pageview_stream: DataFrame, sessions: DataFrame, table_path: str,
                           checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Page count, lowest pageview id and its url per known session; each micro-batch counts the
+    sessions again that it brings pageviews of."""
     table = ChangeTable(table_path, [SESSION_ID])
-    return _start(session_summary_changes(pageview_stream, sessions), table, checkpoint,
-                  "session_summary", trigger)
+    log = ViewLog(pageview_stream.sparkSession, os.path.join(checkpoint, "pageviews"))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        views = log.add(batch, batch_id)
+        changed = views.where(F.col(BATCH) == batch_id).select(SESSION_ID).distinct()
+        summary = known_sessions(known_sessions(session_page_counts(views), changed), sessions)
+        table.write_batch(summary.withColumn("bounced", F.col("pageviews") == 1), batch_id)
+
+    return _start(pageview_stream, update, checkpoint, "session_summary", trigger)
 
 
 def session_summary_table(spark, table_path: str) -> DataFrame | None:
@@ -91,7 +92,7 @@ def start_hourly_sessions(session_stream: DataFrame, table_path: str, checkpoint
                .dropDuplicates([SESSION_ID])
                .groupBy(*_hour_keys())
                .agg(F.count(F.lit(1)).alias("sessions")))
-    return _start(changes, ChangeTable(table_path, ["session_date", "hr"]), checkpoint,
+    return _start(changes, ChangeTable(table_path, ["session_date", "hr"]).write_batch, checkpoint,
                   "hourly_sessions", trigger)
 
 
@@ -141,7 +142,7 @@ def start_funnel_flags(pageview_stream: DataFrame, sessions: DataFrame, table_pa
                .groupBy(SESSION_ID)
                .agg(*[F.max((url == p.url).cast("int")).alias(p.made_it)
                       for p in FUNNEL_PAGES]))
-    return _start(changes, ChangeTable(table_path, [SESSION_ID]), checkpoint,
+    return _start(changes, ChangeTable(table_path, [SESSION_ID]).write_batch, checkpoint,
                   "funnel_flags", trigger)
 
 
@@ -165,7 +166,7 @@ def start_monthly_revenue(order_stream: DataFrame, sessions: DataFrame, table_pa
                .agg(F.count(F.lit(1)).alias("orders"),
                     F.sum("price_usd").cast(MONEY_SUM).alias("revenue"),
                     F.sum(margin_expr()).cast(MONEY_SUM).alias("margin")))
-    return _start(changes, ChangeTable(table_path, ["yr", "mo"]), checkpoint,
+    return _start(changes, ChangeTable(table_path, ["yr", "mo"]).write_batch, checkpoint,
                   "monthly_revenue", trigger)
 
 
