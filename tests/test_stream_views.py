@@ -3,7 +3,7 @@
 import tempfile
 
 from pathlight.sources.tables import PAGEVIEWS, TABLE_SCHEMAS
-from pathlight.streaming import jobs
+from pathlight.streaming import alerts, jobs
 
 SCHEMA = TABLE_SCHEMAS[PAGEVIEWS]
 
@@ -33,3 +33,22 @@ def test_session_summary_needs_no_state_store(spark):
     assert not deliver(spark, folder, [(5, 1, "/a"), (7, 1, "/b"), (10, 1 << 30, "/c")], start)
     assert sorted(map(tuple, jobs.session_summary_table(spark, f"{folder}/out").collect())) == [
         (1, 2, 5, "/a", False), (2, 1, 8, None, True), (1 << 30, 1, 10, "/c", True)]
+
+
+def test_an_alert_is_raised_once_and_needs_no_state_store(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def start(stream):
+        return alerts.start_robot_alerts(stream, f"{folder}/out", f"{folder}/state", {"availableNow": True})
+
+    def raised():
+        return sorted(map(tuple, alerts.robot_alerts_table(spark, f"{folder}/out").collect()))
+
+    sixty = [(i, 1, "/home") for i in range(60)]
+    assert not deliver(spark, folder, [*sixty, (900, 2, "/robots.txt"), (901, 3, None)], start)
+    assert raised() == [(2, 1)]
+    deliver(spark, folder, [*sixty, *[(i, 1, None) for i in range(60, 100)], (902, 2, "/home")], start)
+    assert raised() == [(2, 1)]
+    deliver(spark, folder, [(i, 1, "/home") for i in range(100, 150)], start)
+    deliver(spark, folder, [(i, 1, "/home") for i in range(150, 170)], start)
+    assert raised() == [(1, 101), (2, 1)]
