@@ -4,6 +4,7 @@ import tempfile
 
 from pathlight.sources.tables import PAGEVIEWS, TABLE_SCHEMAS
 from pathlight.streaming import alerts, jobs
+from pathlight.streaming.views import ViewLog
 
 SCHEMA = TABLE_SCHEMAS[PAGEVIEWS]
 
@@ -52,3 +53,11 @@ def test_an_alert_is_raised_once_and_needs_no_state_store(spark):
     deliver(spark, folder, [(i, 1, "/home") for i in range(100, 150)], start)
     deliver(spark, folder, [(i, 1, "/home") for i in range(150, 170)], start)
     assert raised() == [(1, 101), (2, 1)]
+
+
+def test_a_repeated_micro_batch_replaces_its_first_attempt(spark):
+    log = ViewLog(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/pageviews")
+    log.add(views(spark, [(1, 1, "/a"), (2, 1 << 30, "/b")]), 0)
+    for _ in range(2):
+        again = log.add(views(spark, [(3, 1, "/c")]), 1)
+        assert sorted(again.select("website_pageview_id", "batch_id").collect()) == [(1, 0), (3, 1)]
