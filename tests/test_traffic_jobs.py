@@ -87,6 +87,16 @@ def test_frequent_sequences_equal_brute_force(spark):
     assert visits.frequent_page_sequences(pageviews_df(spark, [])).collect() == []
 
 
+
+def test_paths_of_busy_sessions_are_joined_like_those_of_others(spark, monkeypatch):
+    ids = [1, 2, 70_000, 1 << 29, 1 << 40]
+    rows = [(i + session, None, session, f"/{n}") for session in (1, 2) for n, i in enumerate(ids[:7 - 2 * session])]
+    expected = {1: [f"/{n}" for n in range(5)], 2: [f"/{n}" for n in range(3)]}
+    for most in (3, 10_000):
+        monkeypatch.setattr(visits, "MANY_VIEWS", most)
+        paths = visits.session_paths(pageviews_df(spark, rows), longest=9)
+        assert {r.website_session_id: r.pages for r in paths.collect()} == expected
+
 def test_cuts_are_the_best_of_all(spark):
     draw = np.random.default_rng(3)
     for n in (1, 2, 5, 8):
