@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pathlight.functions.calendar import month_parts
-from pathlight.operators.pages import session_page_counts
+from pathlight.operators.pages import distinct_pageviews, session_page_counts
 from pathlight.plans.rollup import SKETCH_BITS
 from pathlight.sources.tables import read_web_tables
 
@@ -54,8 +54,8 @@ def approx_pages_per_session_quantiles(sessions: DataFrame, pageviews: DataFrame
 def approx_top_pages(pageviews: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most viewed urls of each month (timed, non-NULL urls; views are distinct
     pageview ids), ranked by views descending, ties by url ascending."""
-    views = (pageviews.where(F.col("created_at").isNotNull() & F.col(URL).isNotNull())
-             .select(PV_ID, URL, *month_parts("created_at")).distinct())
+    timed = pageviews.where(F.col("created_at").isNotNull() & F.col(URL).isNotNull())
+    views = distinct_pageviews(timed.select(PV_ID, URL, *month_parts("created_at")))
     counts = views.groupBy("yr", "mo", URL).agg(F.count(F.lit(1)).alias("views_est"))
     w = Window.partitionBy("yr", "mo").orderBy(F.col("views_est").desc(), F.col(URL).asc())
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
