@@ -72,7 +72,7 @@ def clean_traffic_values(sessions: DataFrame, pageviews: DataFrame, run_dir: str
     """
     save_named_table(cleaned(sessions, SESSION_RULES), run_dir, "clean_sessions")
     save_named_table(cleaned(distinct_pageviews(pageviews), PAGEVIEW_RULES), run_dir, "clean_pageviews")
-    pages = pageviews.select("website_pageview_id", "pageview_url").distinct()
+    pages = distinct_pageviews(pageviews.select("website_pageview_id", "pageview_url"))
     return spellings(sessions, SESSION_RULES).unionByName(spellings(pages, PAGEVIEW_RULES))
 
 

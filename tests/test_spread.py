@@ -27,6 +27,11 @@ def partitions(spark):
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_distinct_pageviews(spark, pageviews):
+    found = distinct_pageviews(pageviews)
+    assert (found.count(), tasks(found)) == (200, partitions(spark))
+
+
 def test_top_pages(pageviews):
     top = approx_top_pages(pageviews)
     assert [r.views_est for r in top.collect()] == [200]
