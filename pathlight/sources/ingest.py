@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pathlight.operators.spread import spread
 from pathlight.sources.tables import (
     ORDERS,
     PAGEVIEWS,
@@ -53,7 +54,7 @@ def classify_rows(name: str, table: DataFrame, session_ids: DataFrame) -> DataFr
     ``null_key``: the row's id or session id is NULL.  ``unknown_session``: a pageview or
     order whose session id has no row in ``session_ids``.  ``kept``: everything else.
     """
-    distinct = table.distinct()
+    distinct = spread(table).distinct()
     key = TABLE_KEYS[name]
     null_key = F.col(key).isNull() | F.col(SESSION_ID).isNull()
     if name == SESSIONS:
@@ -61,7 +62,7 @@ def classify_rows(name: str, table: DataFrame, session_ids: DataFrame) -> DataFr
             "status", F.when(null_key, F.lit(NULL_KEY)).otherwise(F.lit(KEPT)))
     known = session_ids.where(F.col(SESSION_ID).isNotNull()).select(
         SESSION_ID, F.lit(True).alias("_known"))
-    return (distinct.join(known, SESSION_ID, "left")
+    return (distinct.join(spread(known, SESSION_ID), SESSION_ID, "left")
             .withColumn("status", F.when(null_key, F.lit(NULL_KEY))
                         .when(F.col("_known").isNull(), F.lit(UNKNOWN_SESSION))
                         .otherwise(F.lit(KEPT)))

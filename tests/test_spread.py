@@ -36,3 +36,8 @@ def test_top_pages(pageviews):
     top = approx_top_pages(pageviews)
     assert [r.views_est for r in top.collect()] == [200]
     assert "REPARTITION_BY_NUM" in top._jdf.queryExecution().executedPlan().toString()
+
+
+def test_clean_load(spark, pageviews):
+    found = classify_rows(PAGEVIEWS, pageviews, pageviews.select("website_session_id").distinct())
+    assert (found.count(), tasks(found)) == (200, partitions(spark))
