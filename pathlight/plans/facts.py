@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pathlight.functions.classify import channel, traffic_class
 from pathlight.operators.orders import session_orders
 from pathlight.operators.pages import session_page_counts
+from pathlight.operators.spread import spread
 from pathlight.plans.workspace import new_run_dir
 from pathlight.sources.ingest import ID_RANGE, id_range, in_partitions, merge_new_rows, read_stored
 from pathlight.sources.tables import read_web_tables
@@ -55,7 +56,7 @@ def session_summary(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame
     buys = session_orders(orders).select(SESSION_ID, "orders", "revenue")
     base = sessions.select(SESSION_ID, "created_at", "device_type",
                            traffic_class().alias("traffic_class"), channel().alias("channel"))
-    joined = base.join(pages, SESSION_ID, "left").join(buys, SESSION_ID, "left")
+    joined = spread(base, SESSION_ID).join(pages, SESSION_ID, "left").join(buys, SESSION_ID, "left")
     return joined.select(
         SESSION_ID, "created_at", "device_type", "traffic_class", "channel",
         F.coalesce("pageviews", F.lit(0)).cast("long").alias("pageviews"),

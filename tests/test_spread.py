@@ -41,3 +41,9 @@ def test_top_pages(pageviews):
 def test_clean_load(spark, pageviews):
     found = classify_rows(PAGEVIEWS, pageviews, pageviews.select("website_session_id").distinct())
     assert (found.count(), tasks(found)) == (200, partitions(spark))
+
+
+def test_session_facts(spark, pageviews):
+    sessions = sessions_df(spark, [(i, ts("2014-01-01 12:00:00"), None, None, None, None) for i in range(100)])
+    found = session_summary(sessions, pageviews, orders_df(spark, []))
+    assert (found.where("pageviews = 2").count(), tasks(found)) == (100, partitions(spark))
