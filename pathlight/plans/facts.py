@@ -115,7 +115,8 @@ class SessionSummaryStore:
 
         cohort = in_partitions(stored_sessions, DATE_PART, dates)
         ids = cohort.select(SESSION_ID, id_range(SESSION_ID).alias(ID_RANGE))
-        pages, buys = (in_partitions(stored, ID_RANGE, ids).join(ids, SESSION_ID, "left_semi").drop(ID_RANGE)
+        wanted = spread(ids.select(SESSION_ID), SESSION_ID)
+        pages, buys = (in_partitions(stored, ID_RANGE, ids).join(wanted, SESSION_ID, "left_semi").drop(ID_RANGE)
                        for stored in (stored_pageviews, stored_orders))
         summary = session_summary(cohort.drop(DATE_PART), pages, buys)
         (summary.withColumn(DATE_PART, F.to_date("created_at"))

@@ -146,21 +146,18 @@ def merge_new_rows(spark: SparkSession, store: str, delivery: DataFrame, key: st
     so only the stored partitions that the delivery touches are read.  Returns the stored
     table after the merge.
     """
-    rows = delivery.dropDuplicates([key])
     parts = []
     if partition_col is not None:
         pname, pexpr = partition_col
-        rows = rows.withColumn(pname, pexpr)
+        delivery = delivery.withColumn(pname, pexpr)
         parts = [pname]
+    rows = spread(delivery, key).dropDuplicates([key])
     stored = read_stored(spark, store, rows.schema)
     if stored is not None:
         have = stored.select(key, *parts)
         for p in parts:
-            have = in_partitions(have, p, rows)
-        cond = rows[key] == have[key]
-        for p in parts:
-            cond = cond & rows[p].eqNullSafe(have[p])
-        rows = rows.join(have, cond, "left_anti")
+            have = in_partitions(have, p, delivery)
+        rows = rows.join(spread(have.select(key), key), key, "left_anti").select(*rows.columns)
     schema = rows.schema
     if parts:
         # Few files per partition value; adaptive execution still splits a hot value.

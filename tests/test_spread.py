@@ -47,3 +47,11 @@ def test_session_facts(spark, pageviews):
     sessions = sessions_df(spark, [(i, ts("2014-01-01 12:00:00"), None, None, None, None) for i in range(100)])
     found = session_summary(sessions, pageviews, orders_df(spark, []))
     assert (found.where("pageviews = 2").count(), tasks(found)) == (100, partitions(spark))
+
+
+def test_merge(spark, pageviews):
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/pageviews"
+    for delivery in (pageviews.where("website_pageview_id < 100"), pageviews):
+        stored = merge_new_rows(spark, store, delivery, "website_pageview_id")
+    assert stored.count() == 200
+    assert stored.select(F.input_file_name()).distinct().count() == 2 * partitions(spark)
